@@ -25,7 +25,6 @@ from lotwise.functions.core import (
     is_blank,
     lit_ts,
     strip_ws,
-    unreadable_number,
     within_money,
 )
 from lotwise.functions.ranking import with_position
@@ -51,10 +50,7 @@ def judge_receipts(decoded: DataFrame) -> DataFrame:
     bad_quantity = quantity.isNull() | (quantity < 0)
     bad_date = F.col("expiry_date").isNull()
 
-    def bad_money(text, wide):
-        return unreadable_number(F.col(text)) | (F.col(wide).isNotNull() & ~within_money(F.col(wide)))
-
-    bad_price = bad_money("_pp_text", "_pp_wide") | bad_money("_mrp_text", "_mrp_wide")
+    bad_price = F.exists(F.col("bad_fields"), lambda f: f.isin("purchasePrice", "mrp"))
     reason = (
         F.when(F.col("malformed"), "malformed")
         .when(missing, "missing_field")
@@ -62,7 +58,9 @@ def judge_receipts(decoded: DataFrame) -> DataFrame:
         .when(bad_date, "bad_date")
         .when(bad_price, "bad_price")
     )
-    judged = decoded.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
+    judged = decoded.withColumn("_quantity", quantity).withColumn("reason", reason.alias("reason"))
+    judged = judged.withColumn("accepted", F.col("reason").isNull())
+    quantity = F.col("_quantity")
     ok = F.col("accepted")
 
     def keep(c):
@@ -215,7 +213,7 @@ def upsert_batches(
     batches: DataFrame, medicines: DataFrame, log: DataFrame, now: dt.datetime
 ) -> DataFrame:
     """The lot table after merging every valid receipt of ``log``."""
-    valid = judge_receipts(decode_receipt_fields(log)).where("accepted")
+    valid = judge_receipts(decode_receipt_fields(log)).where("accepted").checkpoint(eager=True)
     products = register_medicines(medicines, valid, now)
     return upsert_batch_table(batches, product_for_receipts(products, valid), now).batches
 
@@ -231,9 +229,9 @@ def receive_goods(
     log: DataFrame, medicines: DataFrame, batches: DataFrame, now: dt.datetime
 ) -> ReceiptResult:
     """Apply every goods receipt; outcome per seq with the product and lot it touched."""
-    judged = judge_receipts(decode_receipt_fields(log))
+    judged = judge_receipts(decode_receipt_fields(log)).checkpoint(eager=True)
     valid = judged.where("accepted")
-    products = register_medicines(medicines, valid, now)
+    products = register_medicines(medicines, valid, now).checkpoint(eager=True)
     resolved = product_for_receipts(products, valid)
     upsert = upsert_batch_table(batches, resolved, now)
     outcomes = judged.select("seq", "accepted", "reason").join(

@@ -54,44 +54,52 @@ def _empty(text: Column) -> Column:
 
 def decode_receipt_fields(log: DataFrame) -> DataFrame:
     """Receipt requests, once per seq, with typed fields plus the helper
-    columns the validation needs (``_q_text``, ``_q_dec``, wide prices)."""
+    columns the validation needs (``_q_text``, ``_q_dec``, wide prices).
+
+    Decoding runs in separate projections (texts, then numbers, then flags)
+    so each text is parsed once.
+    """
     p = parse_body(distinct_requests(log))
-    t = {f: field_text(f) for f in ["sku", "name", "composition", "batchNumber", "expiryDate",
-                                      "quantity", "purchasePrice", "mrp", "supplier"]}
-    out = p.select(
+    texts = p.select(
         "seq",
         "sent_at",
         "malformed",
-        t["sku"].alias("sku"),
-        t["name"].alias("name"),
-        t["composition"].alias("composition"),
-        t["batchNumber"].alias("batch_number"),
-        t["expiryDate"].alias("_date_text"),
-        t["quantity"].alias("_q_text"),
-        t["purchasePrice"].alias("_pp_text"),
-        t["mrp"].alias("_mrp_text"),
-        t["supplier"].alias("supplier"),
+        field_text("sku").alias("sku"),
+        field_text("name").alias("name"),
+        field_text("composition").alias("composition"),
+        field_text("batchNumber").alias("batch_number"),
+        field_text("expiryDate").alias("_date_text"),
+        field_text("quantity").alias("_q_text"),
+        field_text("purchasePrice").alias("_pp_text"),
+        field_text("mrp").alias("_mrp_text"),
+        field_text("supplier").alias("supplier"),
     )
-    q_dec = read_decimal(F.col("_q_text"))
-    pp = round_cents(read_decimal(F.col("_pp_text")))
-    mrp = round_cents(read_decimal(F.col("_mrp_text")))
-    out = out.select(
+    numbers = texts.select(
         "*",
-        q_dec.alias("_q_dec"),
-        round_half_up_int(q_dec).alias("quantity"),
+        read_decimal(F.col("_q_text")).alias("_q_dec"),
+        read_decimal(F.col("_pp_text")).alias("_pp_dec"),
+        read_decimal(F.col("_mrp_text")).alias("_mrp_dec"),
         read_date(F.col("_date_text")).alias("expiry_date"),
-        pp.alias("_pp_wide"),
-        mrp.alias("_mrp_wide"),
     )
+    typed = numbers.select(
+        "*",
+        round_half_up_int(F.col("_q_dec")).alias("quantity"),
+        round_cents(F.col("_pp_dec")).alias("_pp_wide"),
+        round_cents(F.col("_mrp_dec")).alias("_mrp_wide"),
+    )
+
+    def unreadable(text, dec):
+        return F.col(text).isNotNull() & (strip_ws(F.col(text)) != "") & F.col(dec).isNull()
+
     bad = F.array_compact(
         F.array(
             F.when(~_empty(F.col("_date_text")) & F.col("expiry_date").isNull(), F.lit("expiryDate")),
-            F.when(unreadable_number(F.col("_mrp_text")) | (F.col("_mrp_wide").isNotNull() & ~within_money(F.col("_mrp_wide"))), F.lit("mrp")),
-            F.when(unreadable_number(F.col("_pp_text")) | (F.col("_pp_wide").isNotNull() & ~within_money(F.col("_pp_wide"))), F.lit("purchasePrice")),
-            F.when(unreadable_number(F.col("_q_text")) | (F.col("_q_dec").isNotNull() & F.col("quantity").isNull()), F.lit("quantity")),
+            F.when(unreadable("_mrp_text", "_mrp_dec") | (F.col("_mrp_wide").isNotNull() & ~within_money(F.col("_mrp_wide"))), F.lit("mrp")),
+            F.when(unreadable("_pp_text", "_pp_dec") | (F.col("_pp_wide").isNotNull() & ~within_money(F.col("_pp_wide"))), F.lit("purchasePrice")),
+            F.when(unreadable("_q_text", "_q_dec") | (F.col("_q_dec").isNotNull() & F.col("quantity").isNull()), F.lit("quantity")),
         )
     )
-    return out.withColumn("bad_fields", F.when(F.col("malformed"), F.array().cast("array<string>")).otherwise(bad))
+    return typed.withColumn("bad_fields", F.when(F.col("malformed"), F.array().cast("array<string>")).otherwise(bad))
 
 
 def decode_receipt_requests(log: DataFrame) -> DataFrame:
@@ -120,37 +128,53 @@ def decode_receipt_requests(log: DataFrame) -> DataFrame:
 ITEM_FIELDS = "medicineId", "name", "quantity", "unitPrice"
 
 
-def _item_struct(x: Column) -> Column:
+def _item_texts(x: Column) -> Column:
+    """Stage 1 of item decoding: each field's text, read once."""
     def txt(name):
         return F.try_variant_get(x, f"$.{name}", "string")
 
-    id_text, name, q_text, p_text = (txt(n) for n in ITEM_FIELDS)
-    id_dec = read_decimal(id_text)
-    id_int = F.when(id_dec == F.floor(id_dec), id_dec.try_cast("bigint"))
-    q_dec = read_decimal(q_text)
-    q_int = round_half_up_int(q_dec)
-    p_wide = round_cents(read_decimal(p_text))
+    return F.struct(*[txt(n).alias(n) for n in ITEM_FIELDS])
+
+
+def _item_numbers(t: Column) -> Column:
+    """Stage 2: the numbers behind the texts."""
+    return F.struct(
+        t["medicineId"].alias("id_text"),
+        t["name"].alias("name"),
+        t["quantity"].alias("q_text"),
+        t["unitPrice"].alias("p_text"),
+        read_decimal(t["medicineId"]).alias("id_dec"),
+        read_decimal(t["quantity"]).alias("q_dec"),
+        round_cents(read_decimal(t["unitPrice"])).alias("p_wide"),
+    )
+
+
+def _item_struct(n: Column) -> Column:
+    """Stage 3: typed item with its unreadable fields."""
+    id_int = F.when(n["id_dec"] == F.floor(n["id_dec"]), n["id_dec"].try_cast("bigint"))
+    q_int = round_half_up_int(n["q_dec"])
+    p_wide = n["p_wide"]
+
+    def unreadable(text, dec):
+        return text.isNotNull() & (strip_ws(text) != "") & dec.isNull()
+
     bad = F.array_compact(
         F.array(
-            F.when(
-                unreadable_number(id_text) | (id_dec.isNotNull() & id_int.isNull()), F.lit("medicineId")
-            ),
-            F.when(unreadable_number(q_text) | (q_dec.isNotNull() & q_int.isNull()), F.lit("quantity")),
-            F.when(
-                unreadable_number(p_text) | (p_wide.isNotNull() & ~within_money(p_wide)), F.lit("unitPrice")
-            ),
+            F.when(unreadable(n["id_text"], n["id_dec"]) | (n["id_dec"].isNotNull() & id_int.isNull()), F.lit("medicineId")),
+            F.when(unreadable(n["q_text"], n["q_dec"]) | (n["q_dec"].isNotNull() & q_int.isNull()), F.lit("quantity")),
+            F.when(unreadable(n["p_text"], p_wide) | (p_wide.isNotNull() & ~within_money(p_wide)), F.lit("unitPrice")),
         )
     )
     return F.struct(
         F.when(id_int != 0, id_int).alias("medicine_id"),
-        name.alias("name"),
+        n["name"].alias("name"),
         q_int.alias("quantity"),
         F.when(within_money(p_wide), p_wide).cast("decimal(10,2)").alias("unit_price"),
         bad.alias("bad_fields"),
         # Helper fields for validation: the id was given (present, not null,
         # not empty, not 0), the quantity before rounding, the wide price.
-        (id_text.isNotNull() & (strip_ws(id_text) != "") & ~(id_dec == 0)).alias("_id_given"),
-        q_dec.alias("_q_dec"),
+        (n["id_text"].isNotNull() & (strip_ws(n["id_text"]) != "") & ~(n["id_dec"] == 0)).alias("_id_given"),
+        n["q_dec"].alias("_q_dec"),
         p_wide.alias("_p_wide"),
     )
 
@@ -162,7 +186,8 @@ def decode_order_fields(log: DataFrame) -> DataFrame:
     items_v = F.expr("variant_get(v, '$.items')")
     is_array = F.expr("schema_of_variant(variant_get(v, '$.items'))").startswith("ARRAY")
     elements = F.expr("try_variant_get(v, '$.items', 'array<variant>')")
-    items = F.when(~F.col("malformed") & items_v.isNotNull() & is_array, F.transform(elements, _item_struct))
+    staged = F.transform(F.transform(F.transform(elements, _item_texts), _item_numbers), _item_struct)
+    items = F.when(~F.col("malformed") & items_v.isNotNull() & is_array, staged)
     return p.select(
         "seq",
         "sent_at",

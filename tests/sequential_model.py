@@ -74,3 +74,56 @@ def order_lines(items: pd.DataFrame) -> dict[int, list]:
     for r in items.sort_values("id").itertuples():
         out.setdefault(int(r.order_id), []).append((int(r.id), r.medicine_name, r.medicine_id, r.quantity))
     return out
+
+
+def parse_status(body):
+    import json
+
+    try:
+        obj = json.loads(body)
+    except (TypeError, ValueError):
+        return None
+    if not isinstance(obj, dict):
+        return None
+    s = obj.get("status")
+    return s if isinstance(s, str) else None
+
+
+def replay_status_log(log: pd.DataFrame, orders: pd.DataFrame, items: pd.DataFrame, stock: Stock | None):
+    """Outcome and status after each distinct seq; with ``stock``, deliveries
+    deduct all or nothing and a short one leaves the status unchanged."""
+    current = {}
+    for r in orders.itertuples():
+        s = r.status
+        current[int(r.id)] = s.upper() if isinstance(s, str) and s.upper() in FLOW else s
+    lines = order_lines(items)
+    out = {}
+    for r in log.drop_duplicates("seq").sort_values("seq").itertuples():
+        oid = int(r.order_id)
+        status = parse_status(r.body)
+        exists = oid in current
+        cur = current.get(oid)
+        after = cur if exists else None
+        first = False
+        if status not in FLOW:
+            outcome = "invalid_status"
+        elif not exists:
+            outcome = "not_found"
+        elif cur not in FLOW:
+            outcome = "illegal"
+        elif status == cur:
+            outcome = "unchanged"
+        elif FLOW.index(status) == FLOW.index(cur) + 1:
+            outcome = "applied"
+            if status == "DELIVERED" and stock is not None:
+                ok, _, _ = stock.deliver(lines.get(oid, []))
+                if not ok:
+                    outcome = "short"
+            if outcome == "applied":
+                current[oid] = status
+                after = status
+                first = status == "DELIVERED"
+        else:
+            outcome = "illegal"
+        out[int(r.seq)] = (oid, outcome, after, first)
+    return out, current
