@@ -127,8 +127,9 @@ def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame) -> Classif
     ln = ln.checkpoint(eager=True)
     impure = ln.where(F.col("kind") == "impure")
     edges = impure.select(F.col("nk_pid").alias("src"), F.coalesce("nk_line", "nk_pid").alias("dst"))
-    if impure.isEmpty():
-        comps = edges.sparkSession.createDataFrame([], "node string, label string")
+    if edges.where(F.col("src") != F.col("dst")).isEmpty():
+        # Only part-of-group lines: each touched name group is its own component.
+        comps = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
     else:
         comps = connected_components(edges)
     comps = comps.select(F.col("node").alias("nk"), F.col("label").alias("comp"))
@@ -348,6 +349,7 @@ def admit_and_allocate(
     )
     sim_lines = c.sim.checkpoint(eager=True)
     sim_lots = c.sim_lots.checkpoint(eager=True)
+    sim_orders = sim_lines.select("order_id").distinct().checkpoint(eager=True)
     rounds = 0
     while True:
         undecided = state.where(F.col("st") == "U")
@@ -355,6 +357,9 @@ def admit_and_allocate(
             break
         rounds += 1
         rows = demand.join(state.select("order_id", "st"), "order_id").where(F.col("st") != "R")
+        # Only pools that still hold an undecided order need new bounds.
+        active = rows.where(F.col("st") == "U").select("pool").distinct()
+        rows = rows.join(active, "pool", "left_semi")
         rows = prefix_sums(
             rows,
             ["pool"],
@@ -370,8 +375,13 @@ def admit_and_allocate(
             (F.col("low") + F.col("D") > F.col("S")).alias("refuse"),
             (F.col("low") + F.col("undecided") + F.col("D") <= F.col("S")).alias("ok"),
         )
-        sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st") != "R")
-        sim_v = _simulate(sim_in, sim_lots, "round").where(F.col("kind") == "verdict").select("order_id", "refuse", "ok")
+        if state.join(sim_orders, "order_id", "left_semi").where(F.col("st") == "U").isEmpty():
+            sim_v = verdicts.limit(0)
+        else:
+            sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st") != "R")
+            sim_v = _simulate(sim_in, sim_lots, "round").where(F.col("kind") == "verdict").select(
+                "order_id", "refuse", "ok"
+            )
         per_order = verdicts.unionByName(sim_v).groupBy("order_id").agg(
             F.bool_or("refuse").alias("_refuse"), F.bool_and("ok").alias("_ok")
         )
