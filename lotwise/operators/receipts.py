@@ -25,7 +25,6 @@ from lotwise.functions.core import (
     is_blank,
     lit_ts,
     strip_ws,
-    within_money,
 )
 from lotwise.functions.ranking import with_position
 from lotwise.sources.commands import decode_receipt_fields

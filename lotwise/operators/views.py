@@ -8,7 +8,6 @@ distributed 1-based position.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -18,7 +18,6 @@ from lotwise.functions.core import (
     round_cents,
     round_half_up_int,
     strip_ws,
-    unreadable_number,
     within_money,
 )
 from lotwise.sources.tables import distinct_requests
