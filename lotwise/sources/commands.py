@@ -29,9 +29,9 @@ DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
 def parse_body(log: DataFrame) -> DataFrame:
     """Add ``v`` (the parsed body) and ``malformed`` (not a JSON object)."""
     v = F.expr("try_parse_json(body)")
-    return log.withColumn("v", v).withColumn(
-        "malformed", F.col("v").isNull() | ~F.expr("schema_of_variant(v)").startswith("OBJECT")
-    )
+    # A shallow cast to a map of variants succeeds exactly for JSON objects.
+    is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
+    return log.withColumn("v", v).withColumn("malformed", F.col("v").isNull() | ~is_object)
 
 
 def field_text(name: str, src: str = "v") -> Column:
@@ -182,11 +182,10 @@ def decode_order_fields(log: DataFrame) -> DataFrame:
     """Order requests, once per seq, with typed header and items (items keep
     helper fields used by validation)."""
     p = parse_body(distinct_requests(log))
-    items_v = F.expr("variant_get(v, '$.items')")
-    is_array = F.expr("schema_of_variant(variant_get(v, '$.items'))").startswith("ARRAY")
+    # Null unless items is a JSON array (missing, null and other types fail the cast).
     elements = F.expr("try_variant_get(v, '$.items', 'array<variant>')")
     staged = F.transform(F.transform(F.transform(elements, _item_texts), _item_numbers), _item_struct)
-    items = F.when(~F.col("malformed") & items_v.isNotNull() & is_array, staged)
+    items = F.when(~F.col("malformed") & elements.isNotNull(), staged)
     return p.select(
         "seq",
         "sent_at",
