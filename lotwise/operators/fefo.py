@@ -515,3 +515,14 @@ def delivery_pool_components(
             F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"),
         )
     )
+
+
+FEFO_CANDIDATES_SQL = """
+WITH l AS (SELECT i.* FROM order_items i JOIN retail_orders o ON o.id = i.order_id WHERE upper(o.status) = 'DISPATCHED'),
+lots AS (SELECT b.id AS batch_id, b.medicine_id, lower(m.name) AS nk, b.expiry_date, b.quantity
+         FROM batches b JOIN medicines m ON m.id = b.medicine_id
+         WHERE b.quantity > 0 AND b.expiry_date >= DATE '{as_of}'),
+p AS (SELECT DISTINCT l.id AS line_id, lots.batch_id, lots.medicine_id, lots.expiry_date, lots.quantity
+      FROM l JOIN lots ON lots.nk = lower(l.medicine_name) OR lots.medicine_id = l.medicine_id)
+SELECT *, CAST(row_number() OVER (PARTITION BY line_id ORDER BY expiry_date, batch_id) AS INTEGER) AS rank FROM p
+"""
