@@ -98,9 +98,12 @@ class Classified(NamedTuple):
     pure_lots: DataFrame
 
 
-def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame) -> Classified:
+def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame, simulate_all: bool = False) -> Classified:
     """Split lines (``line_id, order_id, akey, medicine_id, medicine_name,
-    quantity``) by how their candidate set relates to name groups."""
+    quantity``) by how their candidate set relates to name groups.
+
+    With ``simulate_all`` every line goes to a simulated component (used when
+    receipts change lots between deliveries)."""
     groups = medicines.groupBy(F.lower("name").alias("nk_line")).agg(F.count(F.lit(1)).alias("_gsize"))
     products = medicines.select(F.col("id").alias("pid"), F.lower("name").alias("nk_pid")).join(
         groups.withColumnRenamed("nk_line", "nk_pid").withColumnRenamed("_gsize", "_psize"), "nk_pid"
@@ -127,6 +130,9 @@ def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame) -> Classif
     ln = ln.checkpoint(eager=True)
     impure = ln.where(F.col("kind") == "impure")
     edges = impure.select(F.col("nk_pid").alias("src"), F.coalesce("nk_line", "nk_pid").alias("dst"))
+    if simulate_all:
+        pools = ln.where(F.col("kind") == "pure").select(F.col("pool").alias("src"), F.col("pool").alias("dst"))
+        edges = edges.unionByName(pools)
     if edges.where(F.col("src") != F.col("dst")).isEmpty():
         # Only part-of-group lines: each touched name group is its own component.
         comps = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
@@ -144,30 +150,58 @@ def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame) -> Classif
     return Classified(pure, ln.where(F.col("kind") == "none"), sim, sim_lots, pure_lots)
 
 
-def _simulator(mode: str):
+def _simulator(mode: str, as_of: dt.date):
     """Sequential greedy FEFO over one component (lines and lots of a few
     name groups). ``mode``: 'round' reports low/high verdicts of undecided
     orders, 'final' the takes of admitted orders and the shortfalls of refused
-    ones, 'partial' the takes of every line without all-or-nothing."""
+    ones, 'partial' the takes of every line without all-or-nothing.
+
+    Lot rows with a null ``ev_seq`` are the starting state; rows with an
+    ``ev_seq`` are receipts applied at that point of the sequence (units
+    added, expiry replaced, the lot created if new), before any order whose
+    ``akey`` is larger.
+    """
 
     def run(key, lines: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple] = []
-        lots = lots.sort_values(["expiry_date", "batch_id"], kind="stable")
-        rem = lots["quantity"].to_numpy(dtype=np.int64).copy()
-        lot_nk = lots["nk"].to_numpy(dtype=object)
-        lot_pid = lots["medicine_id"].to_numpy()
-        lot_id = lots["batch_id"].to_numpy()
+        has_events = "ev_seq" in lots.columns and lots["ev_seq"].notna().any()
+        base = lots[lots["ev_seq"].isna()] if "ev_seq" in lots.columns else lots
+        events = lots[lots["ev_seq"].notna()].sort_values(["ev_seq"], kind="stable") if has_events else lots.iloc[0:0]
+        ids = pd.Index(pd.unique(pd.concat([base["batch_id"], events["batch_id"]])))
+        n = len(ids)
+        pos = {int(b): i for i, b in enumerate(ids)}
+        lot_id = ids.to_numpy()
+        qty = np.zeros(n, dtype=np.int64)
+        expiry = np.empty(n, dtype=object)
+        exists = np.zeros(n, dtype=bool)
+        lot_nk = np.empty(n, dtype=object)
+        lot_pid = np.zeros(n, dtype=np.int64)
+        for r in base.itertuples(index=False):
+            i = pos[int(r.batch_id)]
+            qty[i] = int(r.quantity)
+            expiry[i] = r.expiry_date
+            exists[i] = True
+            lot_nk[i] = r.nk
+            lot_pid[i] = int(r.medicine_id)
+        for r in events.itertuples(index=False):
+            i = pos[int(r.batch_id)]
+            lot_nk[i] = r.nk
+            lot_pid[i] = int(r.medicine_id)
+        ev = list(events.itertuples(index=False))
         cache: dict = {}
 
         def candidates(nk, pid):
             k = (nk, pid)
             if k not in cache:
-                m = np.zeros(len(rem), dtype=bool)
+                m = exists.copy()
+                match = np.zeros(n, dtype=bool)
                 if nk is not None and not (isinstance(nk, float) and np.isnan(nk)):
-                    m |= lot_nk == nk
+                    match |= lot_nk == nk
                 if pid is not None and not pd.isna(pid):
-                    m |= lot_pid == pid
-                cache[k] = np.nonzero(m)[0]
+                    match |= lot_pid == pid
+                m &= match
+                idx = [i for i in np.nonzero(m)[0] if expiry[i] is not None and not pd.isna(expiry[i]) and expiry[i] >= as_of]
+                cache[k] = sorted(idx, key=lambda i: (expiry[i], lot_id[i]))
             return cache[k]
 
         def fill(state, order_lines, takes=None, undo=None):
@@ -179,7 +213,7 @@ def _simulator(mode: str):
                 for idx in candidates(nk, pid):
                     if need == 0:
                         break
-                    t = min(int(state[idx]), need)
+                    t = min(max(int(state[idx]), 0), need)
                     if t > 0:
                         state[idx] -= t
                         need -= t
@@ -198,9 +232,29 @@ def _simulator(mode: str):
         if lines.empty:
             return pd.DataFrame([], columns=["kind", "order_id", "line_id", "batch_id", "qty", "refuse", "ok"])
         lines = lines.sort_values(["akey", "order_id", "line_id"], kind="stable")
-        low = rem.copy()
-        high = rem.copy()
+        low = qty.copy()
+        high = qty.copy()
+        nxt = 0
+
+        def advance(upto):
+            nonlocal nxt
+            changed = False
+            while nxt < len(ev) and ev[nxt].ev_seq < upto:
+                e = ev[nxt]
+                i = pos[int(e.batch_id)]
+                low[i] += int(e.quantity)
+                high[i] += int(e.quantity)
+                if not exists[i] or expiry[i] != e.expiry_date:
+                    changed = True
+                exists[i] = True
+                expiry[i] = e.expiry_date
+                nxt += 1
+            if changed:
+                cache.clear()
+
         for (akey, order_id), grp in lines.groupby(["akey", "order_id"], sort=False):
+            if has_events:
+                advance(akey)
             ol = list(zip(grp["line_id"], grp["quantity"], grp["nk_line"], grp["pid"]))
             st = grp["st"].iloc[0] if "st" in grp else "A"
             if mode == "round":
@@ -213,6 +267,8 @@ def _simulator(mode: str):
                     revert(low, undo)
                     feasible_high = not fill(high, ol)
                     out.append(("verdict", int(order_id), None, None, None, not feasible_low, feasible_high))
+                elif st == "W":
+                    fill(high, ol)
             elif mode == "final":
                 if st == "A":
                     takes: list = []
@@ -232,11 +288,14 @@ def _simulator(mode: str):
     return run
 
 
-def _simulate(sim_lines: DataFrame, sim_lots: DataFrame, mode: str) -> DataFrame:
+def _simulate(sim_lines: DataFrame, sim_lots: DataFrame, mode: str, as_of: dt.date) -> DataFrame:
     # Fresh aliases: both sides derive from one component table.
-    lots = sim_lots.select(*[F.col(c).alias(c) for c in ("comp", "batch_id", "medicine_id", "nk", "expiry_date", "quantity")])
+    cols = ["comp", "batch_id", "medicine_id", "nk", "expiry_date", "quantity"]
+    if "ev_seq" in sim_lots.columns:
+        cols.append("ev_seq")
+    lots = sim_lots.select(*[F.col(c).alias(c) for c in cols])
     lines = sim_lines.select(*[F.col(c).alias(c) for c in sim_lines.columns])
-    return lines.groupBy("comp").cogroup(lots.groupBy("comp")).applyInPandas(_simulator(mode), SIM_SCHEMA)
+    return lines.groupBy("comp").cogroup(lots.groupBy("comp")).applyInPandas(_simulator(mode, as_of), SIM_SCHEMA)
 
 
 def _interval_takes(demand: DataFrame, supply: DataFrame) -> DataFrame:
@@ -302,7 +361,7 @@ def allocate_partial(lines: DataFrame, medicines: DataFrame, batches: DataFrame,
     pure = c.pure.join(pos, "order_id")
     supply_totals = c.pure_lots.groupBy("pool").agg(F.sum("quantity").alias("S"))
     takes = _interval_takes(_line_intervals(pure, True, supply_totals), _lot_intervals(c.pure_lots))
-    sim = _simulate(c.sim, c.sim_lots, "partial").select(
+    sim = _simulate(c.sim, c.sim_lots, "partial", as_of).select(
         "line_id", "batch_id", "order_id", F.col("qty").alias("quantity")
     )
     return takes.unionByName(sim)
@@ -315,21 +374,59 @@ class Deliveries(NamedTuple):
     rounds: int
 
 
+def timeline_lots(medicines: DataFrame, batches: DataFrame, lot_events: DataFrame) -> DataFrame:
+    """Starting lot rows (``ev_seq`` null) and receipt events (``seq,
+    batch_id, medicine_id, quantity, expiry_date``) as one table."""
+    products = medicines.select(F.col("id").alias("medicine_id"), F.lower("name").alias("nk"))
+    start = batches.join(products, "medicine_id").select(
+        F.col("id").alias("batch_id"), "medicine_id", "nk", "expiry_date", "quantity",
+        F.lit(None).cast("bigint").alias("ev_seq"),
+    )
+    events = lot_events.join(products, "medicine_id").select(
+        "batch_id", "medicine_id", "nk", "expiry_date", F.col("quantity").cast("int").alias("quantity"),
+        F.col("seq").alias("ev_seq"),
+    )
+    return start.unionByName(events)
+
+
 def admit_and_allocate(
-    lines: DataFrame, requests: DataFrame, medicines: DataFrame, batches: DataFrame, as_of: dt.date
+    lines: DataFrame,
+    requests: DataFrame,
+    medicines: DataFrame,
+    batches: DataFrame,
+    as_of: dt.date,
+    lot_events: DataFrame | None = None,
 ) -> Deliveries:
     """All-or-nothing delivery of the orders in ``requests`` (order_id, akey),
     decided one at a time in akey order; ``lines`` are their order lines
-    (id, order_id, medicine_id, medicine_name, quantity)."""
+    (id, order_id, medicine_id, medicine_name, quantity).
+
+    ``lot_events`` (receipts with their seq, interleaved with the requests'
+    akeys) switch every line to the simulated path, which applies each
+    receipt before the deliveries that follow it."""
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
-    req = requests.select("order_id", "akey")
+    # A request may name whose lines it delivers (``line_order``) and the
+    # request it retries (``prev``): a retry waits ('W') until that one is
+    # decided, then is asked only if it was refused, else it is moot ('M').
+    retries = "prev" in requests.columns
+    if retries:
+        req = requests.select("order_id", "akey", "line_order", "prev")
+    else:
+        req = requests.select("order_id", "akey", F.col("order_id").alias("line_order"), F.lit(None).cast("bigint").alias("prev"))
     ln = lines.select(
-        F.col("id").alias("line_id"), "order_id", "medicine_id", "medicine_name", "quantity"
-    ).join(req, "order_id")
-    lots = eligible_lots(medicines, batches, as_of)
-    c = classify(ln, medicines, lots)
-    pos = with_position(req, [F.col("akey").asc(), F.col("order_id").asc()], "apos").select("order_id", "akey", "apos")
+        F.col("id").alias("line_id"), F.col("order_id").alias("line_order"), "medicine_id", "medicine_name", "quantity"
+    ).join(req.select("order_id", "akey", "line_order"), "line_order").drop("line_order")
+    if lot_events is None:
+        lots = eligible_lots(medicines, batches, as_of)
+        c = classify(ln, medicines, lots)
+    else:
+        lots = timeline_lots(medicines, batches, lot_events)
+        c = classify(ln, medicines, lots, simulate_all=True)
+    pos = with_position(req.select("order_id", "akey"), [F.col("akey").asc(), F.col("order_id").asc()], "apos").select(
+        "order_id", "akey", "apos"
+    )
+    prev_of = req.select("order_id", "prev").checkpoint(eager=True)
     supply = c.pure_lots.groupBy("pool").agg(F.sum("quantity").cast("bigint").alias("S"))
     demand = (
         c.pure.where(F.col("quantity") > 0)
@@ -344,7 +441,14 @@ def admit_and_allocate(
     hopeless = c.none.where(F.col("quantity") > 0).select("order_id").distinct()
     state = (
         pos.join(hopeless.withColumn("_h", F.lit(True)), "order_id", "left")
-        .select("order_id", "akey", "apos", F.when(F.col("_h"), "R").otherwise("U").alias("st"))
+        .join(prev_of, "order_id")
+        .select(
+            "order_id",
+            "akey",
+            "apos",
+            F.when(F.col("prev").isNotNull(), "W").when(F.col("_h"), "R").otherwise("U").alias("st"),
+            F.col("_h"),
+        )
         .checkpoint(eager=True)
     )
     sim_lines = c.sim.checkpoint(eager=True)
@@ -352,11 +456,15 @@ def admit_and_allocate(
     sim_orders = sim_lines.select("order_id").distinct().checkpoint(eager=True)
     rounds = 0
     while True:
+        if retries:
+            state = _release_retries(state, prev_of)
         undecided = state.where(F.col("st") == "U")
         if undecided.isEmpty():
+            if retries and not state.where(F.col("st") == "W").isEmpty():
+                continue
             break
         rounds += 1
-        rows = demand.join(state.select("order_id", "st"), "order_id").where(F.col("st") != "R")
+        rows = demand.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", "U", "W"))
         # Only pools that still hold an undecided order need new bounds.
         active = rows.where(F.col("st") == "U").select("pool").distinct()
         rows = rows.join(active, "pool", "left_semi")
@@ -367,7 +475,7 @@ def admit_and_allocate(
             [F.floor(F.col("apos") / CHUNK)],
             {
                 "low": F.when(F.col("st") == "A", F.col("D")),
-                "undecided": F.when(F.col("st") == "U", F.col("D")),
+                "undecided": F.when(F.col("st").isin("U", "W"), F.col("D")),
             },
         )
         verdicts = rows.where(F.col("st") == "U").select(
@@ -378,8 +486,8 @@ def admit_and_allocate(
         if state.join(sim_orders, "order_id", "left_semi").where(F.col("st") == "U").isEmpty():
             sim_v = verdicts.limit(0)
         else:
-            sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st") != "R")
-            sim_v = _simulate(sim_in, sim_lots, "round").where(F.col("kind") == "verdict").select(
+            sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", "U", "W"))
+            sim_v = _simulate(sim_in, sim_lots, "round", as_of).where(F.col("kind") == "verdict").select(
                 "order_id", "refuse", "ok"
             )
         per_order = verdicts.unionByName(sim_v).groupBy("order_id").agg(
@@ -396,6 +504,7 @@ def admit_and_allocate(
                 .when(F.coalesce("_ok", F.lit(True)), "A")
                 .otherwise("U")
                 .alias("st"),
+                "_h",
             )
             .checkpoint(eager=True)
         )
@@ -406,7 +515,7 @@ def admit_and_allocate(
     supply_totals = supply
     takes = _interval_takes(_line_intervals(pure_lines, False, supply_totals), _lot_intervals(c.pure_lots))
     sim_final_in = sim_lines.join(state.select("order_id", "st"), "order_id")
-    sim_final = _simulate(sim_final_in, sim_lots, "final").checkpoint(eager=True)
+    sim_final = _simulate(sim_final_in, sim_lots, "final", as_of).checkpoint(eager=True)
     takes = takes.unionByName(
         sim_final.where(F.col("kind") == "take").select("line_id", "batch_id", "order_id", F.col("qty").alias("quantity"))
     )
@@ -442,7 +551,7 @@ def admit_and_allocate(
         .select("order_id", F.col("_f.line_id").alias("line_id"), F.col("_f.shortfall").alias("shortfall"))
     )
     units = ln.where(F.col("quantity") > 0).groupBy("order_id").agg(F.sum("quantity").cast("bigint").alias("_u"))
-    decisions = state.join(units, "order_id", "left").select(
+    decisions = state.where(F.col("st") != "M").join(units, "order_id", "left").select(
         "order_id",
         (F.col("st") == "A").alias("admitted"),
         F.when(F.col("st") == "A", F.coalesce("_u", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("units"),
@@ -450,6 +559,21 @@ def admit_and_allocate(
     return Deliveries(decisions, takes, shorts, rounds)
 
 
+def _release_retries(state: DataFrame, prev_of: DataFrame) -> DataFrame:
+    """Waiting retries whose previous request is decided: asked ('U', or
+    'R' when it can never fill) after a refusal, moot ('M') after an
+    admission or another moot request."""
+    before = state.select(F.col("order_id").alias("prev"), F.col("st").alias("_pst"))
+    nxt = state.join(prev_of, "order_id").join(before, "prev", "left")
+    st = (
+        F.when(F.col("st") != "W", F.col("st"))
+        .when(F.col("_pst") == "R", F.when(F.coalesce("_h", F.lit(False)), "R").otherwise("U"))
+        .when(F.col("_pst").isin("A", "M"), "M")
+        .otherwise("W")
+    )
+    return nxt.select("order_id", "akey", "apos", st.alias("st"), "_h").checkpoint(eager=True)
+
+
 def shortfall_message(name, shortfall):
     """The refusal text of a delivery, naming the first short line."""
     return F.concat(

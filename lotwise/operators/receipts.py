@@ -222,6 +222,7 @@ class ReceiptResult(NamedTuple):
     medicines: DataFrame
     batches: DataFrame
     rejects: DataFrame
+    lot_events: DataFrame  # seq, batch_id, medicine_id, quantity, expiry_date of each valid receipt
 
 
 def receive_goods(
@@ -237,4 +238,5 @@ def receive_goods(
         upsert.lot_of_receipt, "seq", "left"
     ).select("seq", "accepted", "reason", "medicine_id", "batch_id")
     rejects = judged.where(~F.col("accepted")).select("seq", "sent_at", "reason")
-    return ReceiptResult(outcomes, products, upsert.batches, rejects)
+    events = upsert.lot_of_receipt.join(valid.select("seq", "quantity", "expiry_date"), "seq")
+    return ReceiptResult(outcomes, products, upsert.batches, rejects, events)
