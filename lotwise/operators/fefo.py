@@ -34,6 +34,7 @@ report the same two verdicts from a low and a high replay.
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 from typing import NamedTuple
 
@@ -45,7 +46,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.graph import connected_components
 from lotwise.functions.prefix import prefix_sums
 from lotwise.functions.ranking import with_position
-from lotwise.session import ensure_checkpoint_dir
+from lotwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 CHUNK = 1024
 
@@ -163,54 +164,111 @@ def _simulator(mode: str, as_of: dt.date):
     """
 
     def run(key, lines: pd.DataFrame, lots: pd.DataFrame) -> pd.DataFrame:
+        # One call holds every component of one hash bucket; each is replayed
+        # alone, on plain arrays taken from the frames once.
         out: list[tuple] = []
-        has_events = "ev_seq" in lots.columns and lots["ev_seq"].notna().any()
-        base = lots[lots["ev_seq"].isna()] if "ev_seq" in lots.columns else lots
-        events = lots[lots["ev_seq"].notna()].sort_values(["ev_seq"], kind="stable") if has_events else lots.iloc[0:0]
-        ids = pd.Index(pd.unique(pd.concat([base["batch_id"], events["batch_id"]])))
+        if lines.empty:
+            return pd.DataFrame(out, columns=["kind", "order_id", "line_id", "batch_id", "qty", "refuse", "ok"])
+        la = {
+            "akey": lines["akey"].to_numpy(),
+            "order_id": lines["order_id"].to_numpy(),
+            "line_id": lines["line_id"].to_numpy(),
+            "quantity": lines["quantity"].to_numpy(),
+            "nk": lines["nk_line"].to_numpy(dtype=object),
+            "pid": lines["pid"].to_numpy(dtype=object),
+            "st": lines["st"].to_numpy(dtype=object) if "st" in lines else np.full(len(lines), "A", dtype=object),
+        }
+        ev_col = lots["ev_seq"] if "ev_seq" in lots.columns else pd.Series([None] * len(lots), dtype=object)
+        ta = {
+            "batch_id": lots["batch_id"].to_numpy(),
+            "medicine_id": lots["medicine_id"].to_numpy(),
+            "nk": lots["nk"].to_numpy(dtype=object),
+            "expiry": lots["expiry_date"].to_numpy(dtype=object),
+            "quantity": lots["quantity"].to_numpy(),
+            "is_event": ev_col.notna().to_numpy(),
+            "ev_seq": ev_col.to_numpy(dtype=object),
+        }
+        lot_groups = lots.groupby("comp", sort=False).indices if not lots.empty else {}
+        for comp, rows in lines.groupby("comp", sort=False).indices.items():
+            run_component(la, rows, ta, lot_groups.get(comp, np.array([], dtype=np.int64)), out)
+        return pd.DataFrame(out, columns=["kind", "order_id", "line_id", "batch_id", "qty", "refuse", "ok"])
+
+    def run_component(la, rows, ta, lot_rows, out) -> None:
+        is_ev = ta["is_event"][lot_rows]
+        base_rows = lot_rows[~is_ev]
+        ev_rows = lot_rows[is_ev]
+        ev_rows = ev_rows[np.argsort(np.array([int(x) for x in ta["ev_seq"][ev_rows]], dtype=np.int64), kind="stable")] if len(ev_rows) else ev_rows
+        ids = list(dict.fromkeys(int(x) for x in np.concatenate([ta["batch_id"][base_rows], ta["batch_id"][ev_rows]])))
         n = len(ids)
-        pos = {int(b): i for i, b in enumerate(ids)}
-        lot_id = ids.to_numpy()
+        pos = {b: i for i, b in enumerate(ids)}
+        lot_id = np.array(ids, dtype=np.int64)
         qty = np.zeros(n, dtype=np.int64)
         expiry = np.empty(n, dtype=object)
         exists = np.zeros(n, dtype=bool)
         lot_nk = np.empty(n, dtype=object)
         lot_pid = np.zeros(n, dtype=np.int64)
-        for r in base.itertuples(index=False):
-            i = pos[int(r.batch_id)]
-            qty[i] = int(r.quantity)
-            expiry[i] = r.expiry_date
+        for r in base_rows:
+            i = pos[int(ta["batch_id"][r])]
+            qty[i] = int(ta["quantity"][r])
+            expiry[i] = ta["expiry"][r]
             exists[i] = True
-            lot_nk[i] = r.nk
-            lot_pid[i] = int(r.medicine_id)
-        for r in events.itertuples(index=False):
-            i = pos[int(r.batch_id)]
-            lot_nk[i] = r.nk
-            lot_pid[i] = int(r.medicine_id)
-        ev = list(events.itertuples(index=False))
+            lot_nk[i] = ta["nk"][r]
+            lot_pid[i] = int(ta["medicine_id"][r])
+        ev = []
+        for r in ev_rows:
+            i = pos[int(ta["batch_id"][r])]
+            lot_nk[i] = ta["nk"][r]
+            lot_pid[i] = int(ta["medicine_id"][r])
+            ev.append((int(ta["ev_seq"][r]), i, int(ta["quantity"][r]), ta["expiry"][r]))
+        # Candidate lots per (name, product id) key, kept sorted by (expiry,
+        # lot id) and updated in place when a receipt creates or re-dates a lot.
         cache: dict = {}
+        keys_by_nk: dict = {}
+        keys_by_pid: dict = {}
+
+        def valid(x):
+            return x is not None and x == x
+
+        def eligible(i):
+            e = expiry[i]
+            return bool(exists[i]) and valid(e) and e >= as_of
+
+        def entry(i):
+            return (expiry[i], int(lot_id[i]), int(i))
 
         def candidates(nk, pid):
             k = (nk, pid)
             if k not in cache:
-                m = exists.copy()
                 match = np.zeros(n, dtype=bool)
-                if nk is not None and not (isinstance(nk, float) and np.isnan(nk)):
+                if valid(nk):
                     match |= lot_nk == nk
-                if pid is not None and not pd.isna(pid):
-                    match |= lot_pid == pid
-                m &= match
-                idx = [i for i in np.nonzero(m)[0] if expiry[i] is not None and not pd.isna(expiry[i]) and expiry[i] >= as_of]
-                cache[k] = sorted(idx, key=lambda i: (expiry[i], lot_id[i]))
+                    keys_by_nk.setdefault(nk, set()).add(k)
+                if valid(pid):
+                    match |= lot_pid == int(pid)
+                    keys_by_pid.setdefault(int(pid), set()).add(k)
+                cache[k] = sorted(entry(i) for i in np.nonzero(match)[0] if eligible(i))
             return cache[k]
 
+        def relist(i, old, new):
+            if old == new:
+                return
+            affected = keys_by_nk.get(lot_nk[i], set()) | keys_by_pid.get(int(lot_pid[i]), set())
+            for k in affected:
+                lst = cache[k]
+                if old is not None:
+                    j = bisect.bisect_left(lst, old)
+                    if j < len(lst) and lst[j] == old:
+                        del lst[j]
+                if new is not None:
+                    bisect.insort(lst, new)
+
         def fill(state, order_lines, takes=None, undo=None):
             shorts = []
             for line_id, q, nk, pid in order_lines:
                 need = int(q)
                 if need <= 0:
                     continue
-                for idx in candidates(nk, pid):
+                for _, _, idx in candidates(nk, pid):
                     if need == 0:
                         break
                     t = min(max(int(state[idx]), 0), need)
@@ -229,34 +287,38 @@ def _simulator(mode: str, as_of: dt.date):
             for idx, t in undo:
                 state[idx] += t
 
-        if lines.empty:
-            return pd.DataFrame([], columns=["kind", "order_id", "line_id", "batch_id", "qty", "refuse", "ok"])
-        lines = lines.sort_values(["akey", "order_id", "line_id"], kind="stable")
+        order = np.lexsort((la["line_id"][rows], la["order_id"][rows], la["akey"][rows]))
+        rows = rows[order]
         low = qty.copy()
         high = qty.copy()
         nxt = 0
 
         def advance(upto):
             nonlocal nxt
-            changed = False
-            while nxt < len(ev) and ev[nxt].ev_seq < upto:
-                e = ev[nxt]
-                i = pos[int(e.batch_id)]
-                low[i] += int(e.quantity)
-                high[i] += int(e.quantity)
-                if not exists[i] or expiry[i] != e.expiry_date:
-                    changed = True
+            while nxt < len(ev) and ev[nxt][0] < upto:
+                _, i, q, e = ev[nxt]
+                low[i] += q
+                high[i] += q
+                old = entry(i) if eligible(i) else None
                 exists[i] = True
-                expiry[i] = e.expiry_date
+                expiry[i] = e
+                relist(i, old, entry(i) if eligible(i) else None)
                 nxt += 1
-            if changed:
-                cache.clear()
 
-        for (akey, order_id), grp in lines.groupby(["akey", "order_id"], sort=False):
-            if has_events:
+        start = 0
+        total = len(rows)
+        while start < total:
+            r0 = rows[start]
+            akey, order_id = la["akey"][r0], la["order_id"][r0]
+            end = start + 1
+            while end < total and la["akey"][rows[end]] == akey and la["order_id"][rows[end]] == order_id:
+                end += 1
+            grp = rows[start:end]
+            start = end
+            if ev:
                 advance(akey)
-            ol = list(zip(grp["line_id"], grp["quantity"], grp["nk_line"], grp["pid"]))
-            st = grp["st"].iloc[0] if "st" in grp else "A"
+            ol = [(int(la["line_id"][r]), la["quantity"][r], la["nk"][r], la["pid"][r]) for r in grp]
+            st = la["st"][r0]
             if mode == "round":
                 if st == "A":
                     fill(low, ol)
@@ -283,7 +345,6 @@ def _simulator(mode: str, as_of: dt.date):
                 takes = []
                 fill(low, ol, takes=takes)
                 out.extend(("take", int(order_id), int(li), b, t, None, None) for li, b, t in takes)
-        return pd.DataFrame(out, columns=["kind", "order_id", "line_id", "batch_id", "qty", "refuse", "ok"])
 
     return run
 
@@ -293,9 +354,13 @@ def _simulate(sim_lines: DataFrame, sim_lots: DataFrame, mode: str, as_of: dt.da
     cols = ["comp", "batch_id", "medicine_id", "nk", "expiry_date", "quantity"]
     if "ev_seq" in sim_lots.columns:
         cols.append("ev_seq")
-    lots = sim_lots.select(*[F.col(c).alias(c) for c in cols])
-    lines = sim_lines.select(*[F.col(c).alias(c) for c in sim_lines.columns])
-    return lines.groupBy("comp").cogroup(lots.groupBy("comp")).applyInPandas(_simulator(mode, as_of), SIM_SCHEMA)
+    # Components are hashed into a bounded number of buckets so one pandas
+    # call replays many small components; a component never spans buckets.
+    buckets = 2 * shuffle_partitions(sim_lines.sparkSession)
+    bucket = F.pmod(F.xxhash64("comp"), F.lit(buckets))
+    lots = sim_lots.select(*[F.col(c).alias(c) for c in cols]).withColumn("_bucket", bucket)
+    lines = sim_lines.select(*[F.col(c).alias(c) for c in sim_lines.columns]).withColumn("_bucket", bucket)
+    return lines.groupBy("_bucket").cogroup(lots.groupBy("_bucket")).applyInPandas(_simulator(mode, as_of), SIM_SCHEMA)
 
 
 def _interval_takes(demand: DataFrame, supply: DataFrame) -> DataFrame:
