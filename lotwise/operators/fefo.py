@@ -552,7 +552,10 @@ def admit_and_allocate(
             sim_v = verdicts.limit(0)
         else:
             sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", "U", "W"))
-            sim_v = _simulate(sim_in, sim_lots, "round", as_of).where(F.col("kind") == "verdict").select(
+            # Only components with an undecided order can yield a verdict.
+            live = sim_in.where(F.col("st") == "U").select("comp").distinct()
+            sim_in = sim_in.join(live, "comp", "left_semi")
+            sim_v = _simulate(sim_in, sim_lots.join(live, "comp", "left_semi"), "round", as_of).where(F.col("kind") == "verdict").select(
                 "order_id", "refuse", "ok"
             )
         per_order = verdicts.unionByName(sim_v).groupBy("order_id").agg(
