@@ -4,17 +4,25 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.session import ensure_checkpoint_dir
 
-# A word is a run without ASCII white space, or a run of ASCII letters and
-# digits and any characters beyond ASCII.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-ALNUM_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def _run_without(codes: Iterable[int]) -> str:
+    """A pattern for runs without these characters. Named one by one they are
+    looked up in a table, which is several times faster than ranges."""
+    return "[^" + "".join(f"\\x{code:02X}" for code in codes) + "]+"
+
+
+# Runs without ASCII white space.
+SPACED_WORD = _run_without([0x20, *range(0x09, 0x0E)])
+# Runs of digits, lower-case letters and any characters beyond ASCII.
+ALNUM_WORD = _run_without([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
