@@ -10,6 +10,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _CODES = np.random.Generator(np.random.PCG64(20)).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CODES[ord("A") : ord("Z") + 1] = _CODES[ord("a") : ord("z") + 1]
+_LOWER = np.arange(256)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 _powers = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
 
 
@@ -31,18 +33,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """A 64-bit hash for each run without ASCII white space, A to Z read as a to z."""
+def words_and_endings(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """For each run without ASCII white space, A to Z read as a to z, a 64-bit
+    hash and its last two bytes as a number (the one byte of a one-byte word)."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    nothing = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
     if not len(data):
-        return np.empty(0, dtype=np.uint64)
+        return nothing
     edge = np.flatnonzero(np.diff(np.concatenate(([True], _SPACE[data], [True])).view(np.int8)))
     start, end = edge[::2], edge[1::2]
     if not len(start):
-        return np.empty(0, dtype=np.uint64)
+        return nothing
     up, down = _powers_to(len(data) + 1)
     total = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(_CODES[data] * up[: len(data)], dtype=np.uint64)))
-    return mix((total[end] - total[start]) * down[start])
+    last = _LOWER[data[end - 1]] | np.where(end - start > 1, _LOWER[data[end - 2]], 0) << 8
+    return mix((total[end] - total[start]) * down[start]), last
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    return words_and_endings(text)[0]
 
 
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
