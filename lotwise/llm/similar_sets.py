@@ -62,10 +62,10 @@ def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n, node, check, first)``: set size, two hashes of the set, and its rarest shingles."""
+    """``(doc_id, text_hash, n, node, first)``: set size, a hash of the set, and its rarest shingles."""
     shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts.select("text"), size))
 
-    @F.pandas_udf("n int, node long, check long, first array<long>")
+    @F.pandas_udf("n int, node long, first array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counts = shared.value
         for batch in batches:
@@ -76,17 +76,14 @@ def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 needed = n - -(-n * percent // 100) + 1 if n else 0
                 order = np.lexsort((found, counts[(found % np.uint64(SLOTS)).astype(np.int64)]))[:needed]
                 signed = found.view(np.int64)
-                spread = (found ^ (found >> np.uint64(31))) * np.uint64(0x9FB21C651E98DF25)
-                rows.append((n, int(signed.sum()), int(np.bitwise_xor.reduce(spread.view(np.int64))) if n else 0, signed[order]))
-            yield pd.DataFrame(rows, columns=["n", "node", "check", "first"])
+                rows.append((n, int(signed.sum()), signed[order]))
+            yield pd.DataFrame(rows, columns=["n", "node", "first"])
 
     return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*")
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``(node, members)`` for nodes given with the ``(doc_id, text_hash)`` of one of their documents."""
-    if nodes.count() <= MOST_SENT_ROWS:
-        nodes = F.broadcast(nodes)
+    """``(node, members)`` for nodes given with the ``(_d, _t)``, id and text hash, of one of their documents."""
 
     @F.pandas_udf("array<long>")
     def members(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -108,28 +105,33 @@ def _may_link(a: Column, i: Column, b: Column, j: Column, percent: int) -> Colum
     return _linked(F.least(a - i, b - j), a, b, percent)
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``common``, the number of shared shingles, to pairs ``(a, b, ...)``."""
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("_a"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("_b"))
+def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Add ``common``, the number of shared shingles, to pairs ``(a, b, ...)``.
+
+    Only the sets of these pairs are worked out. They are bulky, so each side's
+    are made from the texts where they are needed rather than kept.
+    """
+
+    def side(name: str) -> DataFrame:
+        asked = keep(nodes.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi"))
+        if asked.count() <= MOST_SENT_ROWS:
+            asked = F.broadcast(asked)
+        return _sets(texts, asked, size).select(F.col("node").alias(name), F.col("members").alias(f"_{name}"))
+
+    left, right = side("a"), side("b")
     return pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
 
 
 def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``(node, label)`` for the nodes that are linked with another."""
-    nodes = sketches.where("n > 0").groupBy("node", "check").agg(
-        F.min(F.struct("doc_id", "text_hash", "n", "first")).alias("one")
-    )
-    entries = nodes.select(
-        "node",
-        F.col("one.n").alias("n"),
-        F.posexplode("one.first").alias("at", "shingle"),
+    one = sketches.where("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
+    one = keep(one.select("node", F.col("one.doc_id").alias("_d"), F.col("one.text_hash").alias("_t")))
+    chosen = (F.col("doc_id").eqNullSafe(F.col("_d"))) & (F.col("text_hash") == F.col("_t"))
+    entries = sketches.join(one.withColumnRenamed("node", "_node"), chosen & (F.col("node") == F.col("_node"))).select(
+        "node", "n", F.posexplode("first").alias("at", "shingle")
     )
     shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
     index = keep(entries.join(shared, "shingle"))
-    used = index.select("node").distinct()
-    where = nodes.select("node", F.col("one.doc_id").alias("_d"), F.col("one.text_hash").alias("_t")).join(used, "node", "left_semi")
-    sets = keep(_sets(texts, keep(where), size))
     labels, links, turn = None, None, 0
     entry = F.struct("node", "n", "at", "label")
     while True:
@@ -168,7 +170,8 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
                 .distinct()
             )
             last = True
-        seen = keep(_compare(pairs, sets).select("a", "b", _linked(F.col("common"), F.col("n_a"), F.col("n_b"), percent).alias("linked")))
+        pairs = keep(pairs)
+        seen = keep(_compare(pairs, texts, one, size).select("a", "b", _linked(F.col("common"), F.col("n_a"), F.col("n_b"), percent).alias("linked")))
         new = seen.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = new if links is None else links.unionByName(new)
         labels = keep(connected_components(links))
