@@ -35,9 +35,18 @@ SENT_WORDS = 1 << 18
 OWN_CLASSES, ENDING_CLASSES = 24, 39
 ROUNDS = 2
 ADDED = 0.1
+PORTION_CHARS = 10_000_000
 END_TOKEN, END_ENDING = np.uint64(1), 0
 
 
+def _portions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The texts in portions of bounded length, or one at a time where they are longer."""
+    for texts in batches:
+        portion = texts.str.len().fillna(0).cumsum() // PORTION_CHARS
+        for _, some in texts.groupby(portion, sort=True):
+            yield some
+
+
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes and endings of all texts, one after the other, each followed by the end token; and their numbers."""
     found = [words_and_endings(text) for text in texts]
@@ -53,8 +62,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, ending, n)`` over all of ``texts``, words as hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            words, endings, _ = _tokens(batch["text"])
+        for texts in _portions(batch["text"] for batch in batches):
+            words, endings, _ = _tokens(texts)
             words, first, n = np.unique(words, return_index=True, return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "ending": endings[first], "n": n})
 
@@ -133,8 +142,8 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
 
         def learn(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
             trainer = Trainer(start.value, shared.value.classes)
-            for batch in batches:
-                words, endings, lengths = _tokens(batch["text"])
+            for texts in _portions(batch["text"] for batch in batches):
+                words, endings, lengths = _tokens(texts)
                 trainer.learn(shared.value.classify(words, endings), lengths)
             if trainer.seen:
                 yield pd.DataFrame(
@@ -162,7 +171,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, weights = shared.value
         logs = np.log10(known.counts + ADDED)
-        for texts in batches:
+        for texts in _portions(batches):
             words, endings, lengths = _tokens(texts)
             kinds = known.classify(words, endings)
             of = np.repeat(np.arange(len(lengths)), lengths)

@@ -67,9 +67,8 @@ def windows(tokens: np.ndarray, lengths: np.ndarray, classes: int) -> Iterator[t
     sizes = lengths[order]
     first = np.cumsum(lengths) - lengths
     opens = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum())) - np.repeat(opens - first[order], sizes)
-    stream = tokens[place]
-    document = np.repeat(order, sizes)
+    stream = tokens[np.arange(int(sizes.sum())) - np.repeat(opens - first[order], sizes)]
+    document = np.repeat(order.astype(np.int32), sizes)
     before = np.empty_like(stream)
     before[1:] = stream[:-1]
     before[opens[sizes > 0]] = classes
