@@ -8,11 +8,12 @@ only if a chain of links between similar texts leads from one to the other.
   one of their first few shingles, and at the first that they share, only so
   many others can stand before it in both lists together. An index list is thus
   skipped wherever positions add up to more.
-* In each list, all nodes are first compared with one centre. What they share
-  with it bounds what any two of them can share, so most answers of one
-  node follow from those of the centre without a look at its set. Nodes that are
-  in one group already are never compared again, which keeps a group of many
-  thousand near copies linear.
+* In each list, all nodes are first compared with one centre. The nodes similar
+  to it take over its answer: they are in its group, are never compared with
+  each other, and a group of many thousand near copies stays linear. Only nodes
+  of different groups are compared after that.
+* Before two sets are compared, a short summary of each rules out most pairs
+  that only have a passage in common.
 
 How frequent a shingle is comes from counters over all documents, one for each
 slot of a hash table of fixed size. They decide the order and thus the speed,
@@ -37,10 +38,11 @@ from lotwise.llm.common import keep, read_table
 from lotwise.llm.shingles import shingle_hashes
 
 SLOTS = 1 << 18
+PARITIES = 1024
 # Lists of nodes up to this size are sent to every task instead of moving the texts to them.
 MOST_SENT_ROWS = 2_000_000
 # Pairs for each index entry above which another round of centres is worth more than comparing all.
-PAIRS_PER_ENTRY = 4
+PAIRS_PER_ENTRY = 100
 MOST_ROUNDS = 8
 
 
@@ -62,10 +64,11 @@ def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n, node, first)``: set size, a hash of the set, and its rarest shingles."""
+    """``(doc_id, text_hash, n, node, parity, first)``: set size, a hash of the set, for
+    each of ``PARITIES`` groups of shingles whether the set holds an odd number, and its rarest shingles."""
     shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts.select("text"), size))
 
-    @F.pandas_udf("n int, node long, first array<long>")
+    @F.pandas_udf("n int, node long, parity array<long>, first array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counts = shared.value
         for batch in batches:
@@ -76,8 +79,9 @@ def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 needed = n - -(-n * percent // 100) + 1 if n else 0
                 order = np.lexsort((found, counts[(found % np.uint64(SLOTS)).astype(np.int64)]))[:needed]
                 signed = found.view(np.int64)
-                rows.append((n, int(signed.sum()), signed[order]))
-            yield pd.DataFrame(rows, columns=["n", "node", "first"])
+                odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+                rows.append((n, int(signed.sum()), np.packbits(odd.astype(np.uint8)).view(np.int64), signed[order]))
+            yield pd.DataFrame(rows, columns=["n", "node", "parity", "first"])
 
     return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*")
 
@@ -105,6 +109,19 @@ def _may_link(a: Column, i: Column, b: Column, j: Column, percent: int) -> Colum
     return _linked(F.least(a - i, b - j), a, b, percent)
 
 
+def _near_parity(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that differ in more parities than similar sets differ in shingles."""
+    left = nodes.select(F.col("node").alias("a"), F.col("parity").alias("_a"))
+    right = nodes.select(F.col("node").alias("b"), F.col("parity").alias("_b"))
+    differ = F.aggregate(F.zip_with("_a", "_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return (
+        pairs.join(left, "a")
+        .join(right, "b")
+        .where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+        .drop("_a", "_b")
+    )
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """Add ``common``, the number of shared shingles, to pairs ``(a, b, ...)``.
 
@@ -124,10 +141,10 @@ def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) ->
 
 def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``(node, label)`` for the nodes that are linked with another."""
-    one = sketches.where("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
-    one = keep(one.select("node", F.col("one.doc_id").alias("_d"), F.col("one.text_hash").alias("_t")))
+    one = sketches.where("n > 0").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash", "parity")).alias("one"))
+    one = keep(one.select("node", F.col("one.doc_id").alias("_d"), F.col("one.text_hash").alias("_t"), "one.parity"))
     chosen = (F.col("doc_id").eqNullSafe(F.col("_d"))) & (F.col("text_hash") == F.col("_t"))
-    entries = sketches.join(one.withColumnRenamed("node", "_node"), chosen & (F.col("node") == F.col("_node"))).select(
+    entries = sketches.join(one.select(F.col("node").alias("_node"), "_d", "_t"), chosen & (F.col("node") == F.col("_node"))).select(
         "node", "n", F.posexplode("first").alias("at", "shingle")
     )
     shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
@@ -145,10 +162,16 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
             else F.min_by(entry, F.xxhash64("label", "node", F.lit(turn))).alias("centre"),
             F.min("label").alias("_low"),
             F.max("label").alias("_high"),
-            F.count(F.lit(1)).alias("_n"),
+            F.min("at").alias("_front"),
         ).where("_low < _high")
-        index_now = keep(now.join(lists.select("shingle", "centre", "_n"), "shingle"))
-        entries_now, pairs_now = index_now.agg(F.count(F.lit(1)), F.sum("_n") / 2).first()
+        # An entry is skipped if too much stands before it in its own set and in every other one of the list.
+        index_now = keep(
+            now.join(lists.select("shingle", "centre", "_front"), "shingle").where(
+                _linked(F.col("n") - F.col("at"), F.col("n") + F.col("_front"), F.col("n") - F.col("at"), percent)
+            )
+        )
+        sizes = index_now.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"))
+        entries_now, pairs_now = sizes.agg(F.sum("_n"), F.sum(F.col("_n") * (F.col("_n") - 1)) / 2).first()
         if not entries_now:
             return labels if labels is not None else sketches.select("node", F.col("node").alias("label")).limit(0)
         c = F.col("centre")
@@ -170,8 +193,8 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
                 .distinct()
             )
             last = True
-        pairs = keep(pairs)
-        seen = keep(_compare(pairs, texts, one, size).select("a", "b", _linked(F.col("common"), F.col("n_a"), F.col("n_b"), percent).alias("linked")))
+        pairs = keep(_near_parity(pairs, one, percent))
+        seen = keep(_compare(pairs, texts, one.drop("parity"), size).select("a", "b", _linked(F.col("common"), F.col("n_a"), F.col("n_b"), percent).alias("linked")))
         new = seen.where("linked").select(F.col("a").alias("src"), F.col("b").alias("dst"))
         links = new if links is None else links.unionByName(new)
         labels = keep(connected_components(links))
