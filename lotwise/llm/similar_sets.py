@@ -109,6 +109,12 @@ def _may_link(a: Column, i: Column, b: Column, j: Column, percent: int) -> Colum
     return _linked(F.least(a - i, b - j), a, b, percent)
 
 
+def _may_pair(percent: int) -> Column:
+    """False where too much stands before an entry in its own set and in every other one of the list."""
+    left = F.col("n") - F.col("at")
+    return _linked(left, F.col("n") + F.col("_front"), left, percent)
+
+
 def _near_parity(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those that differ in more parities than similar sets differ in shingles."""
     left = nodes.select(F.col("node").alias("a"), F.col("parity").alias("_a"))
@@ -147,29 +153,22 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
     entries = sketches.join(one.select(F.col("node").alias("_node"), "_d", "_t"), chosen & (F.col("node") == F.col("_node"))).select(
         "node", "n", F.posexplode("first").alias("at", "shingle")
     )
-    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("shingle")
-    index = keep(entries.join(shared, "shingle"))
+    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("at").alias("_front")).where("_n > 1")
+    index = keep(entries.join(shared, "shingle").where(_may_pair(percent)).drop("_n", "_front"))
     labels, links, turn = None, None, 0
-    entry = F.struct("node", "n", "at", "label")
     while True:
         # Lists whose nodes are all in one group are done.
         now = index.withColumn("label", F.col("node")) if labels is None else index.join(
             labels.withColumnRenamed("label", "_label"), "node", "left"
         ).withColumn("label", F.coalesce("_label", "node")).drop("_label")
+        first = F.col("at").cast("long") if turn == 0 else F.xxhash64("node", F.lit(turn))
         lists = now.groupBy("shingle").agg(
-            F.min_by(entry, F.struct("at", F.xxhash64("node", F.lit(turn)))).alias("centre")
-            if turn % 2 == 0
-            else F.min_by(entry, F.xxhash64("label", "node", F.lit(turn))).alias("centre"),
+            F.min(F.struct(first.alias("first"), "node", "n", "at", "label")).alias("centre"),
             F.min("label").alias("_low"),
             F.max("label").alias("_high"),
             F.min("at").alias("_front"),
         ).where("_low < _high")
-        # An entry is skipped if too much stands before it in its own set and in every other one of the list.
-        index_now = keep(
-            now.join(lists.select("shingle", "centre", "_front"), "shingle").where(
-                _linked(F.col("n") - F.col("at"), F.col("n") + F.col("_front"), F.col("n") - F.col("at"), percent)
-            )
-        )
+        index_now = keep(now.join(lists.select("shingle", "centre", "_front"), "shingle").where(_may_pair(percent)).drop("_front"))
         sizes = index_now.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"))
         entries_now, pairs_now = sizes.agg(F.sum("_n"), F.sum(F.col("_n") * (F.col("_n") - 1)) / 2).first()
         if not entries_now:
