@@ -91,8 +91,10 @@ def is_blank(c: Column) -> Column:
 
 def read_decimal(text: Column) -> Column:
     """Text holding a decimal number (after trimming white space) as
-    DECIMAL(38,10); null when the text is null, empty or unreadable."""
-    t = strip_ws(text)
+    DECIMAL(38,10); null when the text is null, empty or unreadable. Digits
+    after the tenth decimal are cut, not rounded, so that rounding the result
+    to fewer decimals gives what rounding the text once would."""
+    t = F.regexp_replace(strip_ws(text), r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+$", "$1")
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
 
 

@@ -40,15 +40,15 @@ def cart_to_order(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
 def checkout_carts(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, now: dt.datetime = NOW, output_dir: str | None = None
 ) -> DataFrame:
-    """Placed orders from carts; with ``output_dir``, appends them to new
+    """Placed orders from carts; appends them to new
     retail_orders and order_items versions."""
     entries = _t(spark, data_dir, "cart_entries")
     orders, items = _t(spark, data_dir, "retail_orders"), _t(spark, data_dir, "order_items")
     requests = cart_to_order(spark, data_dir, as_of)
     outcomes, new_orders, new_items = catalog.checkout_carts(entries, requests, orders, items, now)
-    if output_dir:
-        write_table(orders.unionByName(new_orders), output_dir, "retail_orders")
-        write_table(items.unionByName(new_items), output_dir, "order_items")
+    output_dir = output_dir or scratch_folder(spark, "tables")
+    write_table(orders.unionByName(new_orders), output_dir, "retail_orders")
+    write_table(items.unionByName(new_items), output_dir, "order_items")
     return outcomes
 
 
@@ -90,13 +90,13 @@ def fill_order_defaults(spark: SparkSession, data_dir: str, now: dt.datetime = N
 
 
 def row_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every broken column rule; with ``output_dir``, also writes each
+    """Every broken column rule; also writes each
     table's valid rows and the violations table."""
     t = _snapshots(spark, data_dir)
-    if output_dir:
-        for name, df in t.items():
-            write_table(integrity.split_rows(df, name)[0], output_dir, f"{name}_valid")
-        write_table(integrity.row_violations(t), output_dir, "row_violations")
+    output_dir = output_dir or scratch_folder(spark, "tables")
+    for name, df in t.items():
+        write_table(integrity.split_rows(df, name)[0], output_dir, f"{name}_valid")
+    write_table(integrity.row_violations(t), output_dir, "row_violations")
     return integrity.row_violations(t)
 
 
@@ -121,10 +121,10 @@ def cascade_delete_medicines(
     t = _snapshots(spark, data_dir)
     ids = ids if ids is not None else delisted_products(t["medicines"], t["batches"])
     m, b, i, report = integrity.cascade_delete_medicines(t["medicines"], t["batches"], t["order_items"], ids)
-    if output_dir:
-        write_table(m, output_dir, "medicines")
-        write_table(b, output_dir, "batches")
-        write_table(i, output_dir, "order_items")
+    output_dir = output_dir or scratch_folder(spark, "tables")
+    write_table(m, output_dir, "medicines")
+    write_table(b, output_dir, "batches")
+    write_table(i, output_dir, "order_items")
     return report
 
 
@@ -134,9 +134,9 @@ def cascade_delete_orders(
     t = _snapshots(spark, data_dir)
     ids = ids if ids is not None else cancelled_orders(t["retail_orders"])
     o, i, report = integrity.cascade_delete_orders(t["retail_orders"], t["order_items"], ids)
-    if output_dir:
-        write_table(o, output_dir, "retail_orders")
-        write_table(i, output_dir, "order_items")
+    output_dir = output_dir or scratch_folder(spark, "tables")
+    write_table(o, output_dir, "retail_orders")
+    write_table(i, output_dir, "order_items")
     return report
 
 

@@ -28,6 +28,8 @@ DATE_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
 
 def parse_body(log: DataFrame) -> DataFrame:
     """Add ``v`` (the parsed body) and ``malformed`` (not a JSON object)."""
+    # Of a repeated key the last value counts, as in other JSON readers.
+    log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.expr("try_parse_json(body)")
     # A shallow cast to a map of variants succeeds exactly for JSON objects.
     is_object = F.expr("try_variant_get(v, '$', 'map<string,variant>')").isNotNull()
@@ -172,7 +174,7 @@ def _item_struct(n: Column) -> Column:
         bad.alias("bad_fields"),
         # Helper fields for validation: the id was given (present, not null,
         # not empty, not 0), the quantity before rounding, the wide price.
-        (n["id_text"].isNotNull() & (strip_ws(n["id_text"]) != "") & ~(n["id_dec"] == 0)).alias("_id_given"),
+        (n["id_text"].isNotNull() & (strip_ws(n["id_text"]) != "") & F.coalesce(n["id_dec"] != 0, F.lit(True))).alias("_id_given"),
         n["q_dec"].alias("_q_dec"),
         p_wide.alias("_p_wide"),
     )
