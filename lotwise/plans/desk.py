@@ -67,14 +67,15 @@ def order_next_action(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_view_documents(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """The product, order and KPI documents, written as JSON lines to
-    ``output_dir`` (a fresh folder under the checkpoint folder by default)
-    and read back."""
+    """The product, order and KPI documents; also writes each view's as JSON
+    lines to ``output_dir`` (a fresh folder under the checkpoint folder by default)."""
     t = _snapshots(spark, data_dir)
     metrics = stock.dashboard_metrics(t["medicines"], t["batches"], t["retail_orders"], as_of)
     docs = views.view_documents(t["medicines"], t["batches"], t["retail_orders"], t["order_items"], metrics)
-    path = export_documents(docs, output_dir or scratch_folder(spark, "documents"))
-    return spark.read.schema("view string, document string").json(path)
+    output_dir = output_dir or scratch_folder(spark, "documents")
+    for view in ("inventory", "orders", "metrics"):
+        export_documents(docs, output_dir, view)
+    return docs
 
 
 def fill_medicine_defaults(spark: SparkSession, data_dir: str, now: dt.datetime = NOW) -> DataFrame:

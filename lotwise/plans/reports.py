@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwise.operators import analytics, reporting, stock
+from lotwise.operators import analytics, purchasing, reporting, stock
 from lotwise.plans.defaults import AS_OF
 from lotwise.sources.tables import scan_table
 
@@ -78,6 +78,18 @@ def shared_name_pools(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
     return stock.shared_name_pools(_t(spark, data_dir, "medicines"), _t(spark, data_dir, "batches"), as_of)
 
 
+def reorder_quantities(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return purchasing.reorder_quantities(_t(spark, data_dir, "medicines"), _t(spark, data_dir, "batches"), as_of)
+
+
+def draft_purchase_orders(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return purchasing.draft_purchase_orders(_t(spark, data_dir, "medicines"), _t(spark, data_dir, "batches"), as_of)
+
+
+def projected_expiry_loss(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return purchasing.projected_expiry_loss(_t(spark, data_dir, "medicines"), _t(spark, data_dir, "batches"), as_of)
+
+
 def _inventory(spark, data_dir, as_of):
     return reporting.inventory_lines(_t(spark, data_dir, "medicines"), _t(spark, data_dir, "batches"), as_of)
 

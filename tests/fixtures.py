@@ -1,4 +1,4 @@
-"""Small tables built by the tests: the service's seed rows and edge cases."""
+"""Small tables built by the tests: a little stock and a few orders."""
 
 from __future__ import annotations
 
@@ -10,50 +10,42 @@ from lotwise.schemas import BATCHES, MEDICINES, ORDER_ITEMS, RETAIL_ORDERS
 AS_OF = dt.date(2026, 11, 30)
 CREATED = dt.datetime(2026, 11, 30, 9, 0, 0)
 
-# Seed products: (id, sku, name, category, demand, lead time).
-SEED_PRODUCTS = [
-    (1, "SKU-PCM-500", "Paracetamol 500mg", "Analgesic", 35, 3),
-    (2, "SKU-AMX-500", "Amoxicillin 500mg", "Antibiotic", 20, 4),
-    (3, "SKU-AZM-500", "Azithromycin 500mg", "Antibiotic", 15, 3),
-    (4, "SKU-MET-500", "Metformin 500mg", "Antidiabetic", 45, 5),
-    (5, "SKU-CET-010", "Cetirizine 10mg", "Antihistamine", 18, 2),
-    (6, "SKU-PAN-040", "Pantoprazole 40mg", "Antacid / PPI", 28, 3),
-    (7, "SKU-ATV-010", "Atorvastatin 10mg", "Cardiovascular", 12, 4),
-    (8, "SKU-TLM-040", "Telmisartan 40mg", "Antihypertensive", 22, 3),
+# Products made up for the tests: (id, sku, name, category, demand, lead time).
+PRODUCTS = [
+    (1, "T-100", "Northwell Drops", "Eye care", 10, 4),
+    (2, "T-200", "Ferrowin Syrup", "Tonic", 5, 7),
+    (3, "T-300", "Calmora Gel", "Skin care", 8, 5),
+    (4, "T-400", "Zinvita Chewable", "Vitamin", 20, 6),
 ]
-SEED_MRP = {1: "18.00", 2: "75.00", 3: "115.00", 4: "26.00", 5: "32.00", 6: "88.00", 7: "95.00", 8: "68.00"}
-# Seed lots per product: (days from as_of to expiry, quantity, purchase price).
-SEED_LOTS = {
-    1: [(-15, 80, "10.50"), (12, 250, "11.00"), (45, 400, "11.00"), (240, 1200, "10.00")],
-    2: [(20, 60, "48.00"), (50, 180, "48.00"), (300, 500, "45.00")],
-    3: [(-30, 40, "68.00"), (75, 300, "70.00"), (360, 750, "65.00")],
-    4: [(10, 150, "14.00"), (82, 600, "14.00"), (400, 1500, "13.20")],
-    5: [(-5, 100, "16.00"), (38, 350, "17.50"), (210, 900, "16.00")],
-    6: [(25, 120, "52.00"), (68, 450, "52.00"), (270, 800, "50.00")],
-    7: [(-45, 30, "58.00"), (55, 200, "60.00"), (330, 600, "57.00")],
-    8: [(18, 90, "42.00"), (88, 400, "42.00"), (365, 1100, "39.50")],
+RETAIL_PRICES = {1: "20.00", 2: "50.00", 3: "12.50", 4: "8.00"}
+# Lots per product, on both sides of each expiry limit: (days from as_of to expiry, quantity, purchase price).
+LOTS = {
+    1: [(-3, 10, "12.00"), (0, 30, "12.00"), (31, 50, "11.00")],
+    2: [(30, 4, "40.00"), (60, 6, "41.00"), (61, 20, "42.00")],
+    3: [(-40, 25, "6.00"), (90, 40, "7.50")],
+    4: [(5, 60, "4.00"), (91, 200, "4.50")],
 }
-# Seed orders: (id, status, header total, lines as (product, quantity, unit price)).
-SEED_ORDERS = [
-    (1, "PLACED", "3600.00", [(1, 200, "18.00")]),
-    (2, "CONFIRMED", "5750.00", [(3, 50, "115.00")]),
-    (3, "DELIVERED", "2700.00", [(2, 20, "75.00"), (5, 37, "32.00")]),
+# Orders: (id, status, header total, lines as (product, quantity, unit price)).
+ORDERS = [
+    (1, "PLACED", "400.00", [(1, 20, "20.00")]),
+    (2, "DISPATCHED", "362.50", [(2, 5, "50.00"), (3, 9, "12.50")]),
+    (3, "DELIVERED", "80.00", [(4, 10, "8.00")]),
 ]
 
 
-def seed_tables(spark):
+def small_tables(spark):
     products = [
-        (i, sku, name, "Formula", cat, demand, lead, CREATED) for i, sku, name, cat, demand, lead in SEED_PRODUCTS
+        (i, sku, name, "Formula", cat, demand, lead, CREATED) for i, sku, name, cat, demand, lead in PRODUCTS
     ]
     lots, lot_id = [], 0
-    for pid in range(1, 9):
-        for days, qty, cost in SEED_LOTS[pid]:
+    for pid in LOTS:
+        for days, qty, cost in LOTS[pid]:
             lot_id += 1
             lots.append((lot_id, pid, f"B{lot_id:03d}", AS_OF + dt.timedelta(days=days), qty, Decimal(cost),
-                         Decimal(SEED_MRP[pid]), "Apex Pharma Labs", CREATED))
+                         Decimal(RETAIL_PRICES[pid]), "Maple Supply", CREATED))
     heads, lines, line_id = [], [], 0
-    names = {p[0]: p[2] for p in SEED_PRODUCTS}
-    for oid, status, total, ls in SEED_ORDERS:
+    names = {p[0]: p[2] for p in PRODUCTS}
+    for oid, status, total, ls in ORDERS:
         heads.append((oid, f"ORD-{oid:06d}", "Retailer", "+91 0", Decimal(total), status, CREATED))
         for pid, qty, price in ls:
             line_id += 1

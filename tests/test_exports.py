@@ -1,6 +1,7 @@
 """Exports, checkout and cascade deletes: round trips and laws."""
 
 import datetime as dt
+import json
 import os
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ import pandas as pd
 from lotwise.operators import integrity
 from lotwise.plans import desk, reports
 from lotwise.schemas import BATCHES, MEDICINES, ORDER_ITEMS, RETAIL_ORDERS
-from lotwise.sources.sinks import published_versions, read_table
+from lotwise.sources.sinks import dataset_path, published_versions, read_table
 
 from .fixtures import CREATED
 
@@ -27,6 +28,20 @@ def test_bi_export_round_trip(spark, sf0001, scratch):
     assert sorted(published_versions(spark, scratch, "orders_log")) == [0, 1]
 
 
+def test_view_documents(spark, odd_dir, scratch):
+    docs = desk.export_view_documents(spark, odd_dir, output_dir=scratch).collect()
+    for view, job in (("inventory", desk.inventory_view), ("orders", desk.orders_view)):
+        folder = dataset_path(spark, scratch, view)
+        parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+        lines = [line for f in parts for line in open(os.path.join(folder, f), encoding="utf-8").read().split("\n") if line]
+        assert lines == [r.document for r in sorted(docs, key=lambda r: r.position) if r.view == view]
+        screen = sorted(job(spark, odd_dir).collect(), key=lambda r: r.position)
+        assert [json.loads(line)["id"] for line in lines] == [r.id for r in screen]
+    first = json.loads(next(r.document for r in docs if r.view == "inventory"))
+    assert list(first) == ["id", "sku", "name", "composition", "category", "averageDailyDemand", "leadTimeDays", "batches"]
+    assert [list(json.loads(r.document)["expiryRisk"]) for r in docs if r.view == "metrics"] == [["expired", "exp30", "exp60", "exp90"]]
+
+
 def test_checkout_carts_laws(spark, sf001, scratch):
     out = desk.checkout_carts(spark, sf001, output_dir=scratch).collect()
     orders = pd.read_parquet(os.path.join(sf001, "retail_orders.parquet"))

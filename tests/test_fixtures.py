@@ -1,4 +1,4 @@
-"""Seed goldens and edge cases, on small tables built here."""
+"""Expected figures and edge cases, on small tables built here."""
 
 import datetime as dt
 from decimal import Decimal
@@ -8,32 +8,32 @@ from pyspark.sql import functions as F
 from lotwise.operators import fefo, reporting, stock
 from lotwise.schemas import BATCHES, MEDICINES, ORDER_ITEMS
 
-from .fixtures import AS_OF, CREATED, seed_tables
+from .fixtures import AS_OF, CREATED, small_tables
 
 
-def test_seed_kpis(spark):
-    t = seed_tables(spark)
+def test_kpis_of_small_tables(spark):
+    t = small_tables(spark)
     m, b, o, i = t["medicines"], t["batches"], t["retail_orders"], t["order_items"]
-    assert stock.inventory_value(b).first()[0] == Decimal("360515.00")
-    assert stock.daily_sales(o, AS_OF).first()[0] == Decimal("12050.00")
+    assert stock.inventory_value(b).first()[0] == Decimal("3866.00")
+    assert stock.daily_sales(o, AS_OF).first()[0] == Decimal("842.50")
     assert stock.pending_orders(o).first()[0] == 2
     assert tuple(stock.expiry_risk(b, AS_OF).first()) == tuple(
-        Decimal(x) for x in ("6900.00", "17750.00", "31165.00", "69600.00")
+        Decimal(x) for x in ("270.00", "760.00", "796.00", "1140.00")
     )
-    assert stock.critical_stock_count(stock.stockout_forecast(m, b, AS_OF)).first()[0] == 0
+    assert stock.critical_stock_count(stock.stockout_forecast(m, b, AS_OF)).first()[0] == 2
     horizon = {r.horizon: r.n for r in stock.expiry_horizon(b, AS_OF).groupBy("horizon").agg(F.count("*").alias("n")).collect()}
-    assert horizon == {"Expired": 4, "Critical": 5, "Medium": 4, "Watchlist": 4, "Healthy": 8}
+    assert horizon == {"Expired": 2, "Critical": 3, "Medium": 2, "Watchlist": 2, "Healthy": 1}
     inv = reporting.inventory_lines(m, b, AS_OF)
     buckets = {r.expiry_bucket: r.n for r in inv.groupBy("expiry_bucket").agg(F.count("*").alias("n")).collect()}
-    assert buckets == {"EXPIRED": 4, "CRITICAL_30": 5, "MEDIUM_60": 4, "HEALTHY": 12}
+    assert buckets == {"EXPIRED": 2, "CRITICAL_30": 3, "MEDIUM_60": 2, "HEALTHY": 3}
     sales = reporting.sales_lines(o, i)
-    assert reporting.revenue(sales).first()[0] == Decimal("12034.00")
-    assert reporting.units_sold(sales).first()[0] == 307
-    assert reporting.capital_at_risk(inv).first()[0] == Decimal("55815.00")
+    assert reporting.revenue(sales).first()[0] == Decimal("842.50")
+    assert reporting.units_sold(sales).first()[0] == 44
+    assert reporting.capital_at_risk(inv).first()[0] == Decimal("1826.00")
     stock_by = {r.medicine_id: r.available_stock for r in stock.available_stock(m, b, AS_OF).collect()}
-    assert stock_by == {1: 1850, 2: 740, 3: 1050, 4: 2250, 5: 1250, 6: 1370, 7: 800, 8: 1590}
+    assert stock_by == {1: 80, 2: 30, 3: 40, 4: 260}
     runout = {r.medicine_id: str(r.runout_days) for r in stock.runout_indicator(m, b).collect()}
-    assert runout == {1: "55.1", 2: "37.0", 3: "72.7", 4: "50.0", 5: "75.0", 6: "48.9", 7: "69.2", 8: "72.3"}
+    assert runout == {1: "9.0", 2: "6.0", 3: "8.1", 4: "13.0"}
 
 
 def test_runout_rounds_the_binary_double(spark):
@@ -83,13 +83,13 @@ def _admitted(result):
 
 
 def test_split_line_and_shortfall(spark):
-    products = [(1, "Paracetamol")]
-    lots = [(1, 1, -15, 80), (2, 1, 12, 250), (3, 1, 45, 400), (4, 1, 240, 1200)]
-    r = _deliver(spark, products, lots, [(1, [(1, 1, "Paracetamol", 700)])])
-    assert _takes(r) == [(1, 2, 250), (1, 3, 400), (1, 4, 50)]
-    r = _deliver(spark, products, lots, [(1, [(1, 1, "Paracetamol", 1900)])])
+    products = [(1, "Northwell Drops")]
+    lots = [(1, 1, -3, 10), (2, 1, 0, 30), (3, 1, 31, 50), (4, 1, 200, 90)]
+    r = _deliver(spark, products, lots, [(1, [(1, 1, "Northwell Drops", 100)])])
+    assert _takes(r) == [(1, 2, 30), (1, 3, 50), (1, 4, 20)]
+    r = _deliver(spark, products, lots, [(1, [(1, 1, "Northwell Drops", 180)])])
     assert _admitted(r) == {1: False}
-    assert [(s.line_id, s.shortfall) for s in r.shortfalls.collect()] == [(1, 50)]
+    assert [(s.line_id, s.shortfall) for s in r.shortfalls.collect()] == [(1, 10)]
 
 
 def test_refused_order_gives_stock_back(spark):
