@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.ranking import with_position
-from lotwise.llm.common import ALNUM_WORD, ascii_lower, keep, read_table, words
+from lotwise.llm.common import ALNUM_WORD, ascii_lower, keep, let, read_table, words
 
 COMMON_SHARE = 0.05
 RARE_SHARE = 0.001
@@ -60,29 +60,36 @@ def lexicon(docs: DataFrame, common_share: float = COMMON_SHARE, rare_share: flo
 
 
 def _subset_hashes(found: Column, level: Column) -> Column:
-    """A hash for each of the first random parts of the lexicon, of 2 ^ ``level``; 0 for a part without terms."""
-    parts = F.pow(F.lit(2), level).cast("long")
-    own = F.filter(found, lambda t: F.pmod(F.shiftrightunsigned(t, 24), parts) < LEXICONS)
-    numbers = F.sequence(F.lit(0), F.least(parts, F.lit(LEXICONS)).cast("int") - 1)
-    return F.transform(
-        numbers,
-        lambda r: F.aggregate(
-            F.array(F.filter(own, lambda t: F.pmod(F.shiftrightunsigned(t, 24), parts) == r)),
-            F.lit(0).cast("bigint"),
-            lambda _, part: F.when(F.size(part) > 0, F.xxhash64(part)).otherwise(F.lit(0).cast("bigint")),
-        ),
+    """A hash for each of the first random parts of the lexicon, of 2 ^ ``level``; 0 for a part without terms.
+
+    ``let`` keeps what all parts share from being worked out again for each of them.
+    """
+
+    def part(term: Column, last: Column) -> Column:
+        return F.shiftrightunsigned(term, 24).bitwiseAND(last)
+
+    def hashed(terms_of_part: Column) -> Column:
+        return F.when(F.size(terms_of_part) > 0, F.xxhash64(terms_of_part)).otherwise(F.lit(0).cast("bigint"))
+
+    def each(own: Column, last: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("bigint"), F.least(last, F.lit(LEXICONS - 1).cast("bigint")))
+        return F.transform(numbers, lambda r: let(F.filter(own, lambda t: part(t, last) == r), hashed))
+
+    return let(
+        (F.pow(F.lit(2), level) - 1).cast("long"),
+        lambda last: let(F.filter(found, lambda t: part(t, last) < LEXICONS), lambda own: each(own, last)),
     )
 
 
 def with_fingerprint(df: DataFrame, text: str, table: list[int], name: str) -> DataFrame:
     """Replace column ``text`` by ``name``: ``(level, fine, coarse)``."""
     bits = F.from_json(F.lit(json.dumps(table)), "array<bigint>")
-    size = len(table) * 64
+    size = len(table) * 64  # a power of two
     others = [c for c in df.columns if c != text]
 
     def listed(t: Column) -> Column:
-        slot = F.pmod(t, F.lit(size))
-        return F.getbit(F.element_at(bits, F.floor(slot / 64).cast("int") + 1), F.pmod(slot, F.lit(64)).cast("int")) == 1
+        slot = t.bitwiseAND(F.lit(size - 1))
+        return F.getbit(F.element_at(bits, F.shiftright(slot, 6).cast("int") + 1), slot.bitwiseAND(F.lit(63)).cast("int")) == 1
 
     cut = df.select(*others, terms(F.col(text)).alias("_all"))
     cut = cut.select(*others, "_all", F.filter("_all", listed).alias("_in"))
