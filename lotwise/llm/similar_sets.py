@@ -38,6 +38,8 @@ from lotwise.llm.common import keep, read_table
 from lotwise.llm.shingles import shingle_hashes
 
 SLOTS = 1 << 18
+# Counters travel this many to a row.
+SLOTS_PER_ROW = 16
 PARITIES = 1024
 # Lists of nodes up to this size are sent to every task instead of moving the texts to them.
 MOST_SENT_ROWS = 2_000_000
@@ -54,13 +56,16 @@ def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             found = [shingle_hashes(text, size) for text in batch["text"]]
             total += np.bincount((np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": used, "n": total[used]})
+        rows = pd.DataFrame(total.reshape(-1, SLOTS_PER_ROW), columns=names)
+        rows.insert(0, "at", np.arange(len(rows)))
+        yield rows[rows[names].any(axis=1)]
 
-    out = np.zeros(SLOTS, dtype=np.int64)
-    counted = texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    out[counted["slot"].to_numpy(dtype=np.int64)] = counted["n"].to_numpy(dtype=np.int64)
-    return out
+    names = [f"n{i}" for i in range(SLOTS_PER_ROW)]
+    columns = ", ".join(f"{name} long" for name in names)
+    out = np.zeros((SLOTS // SLOTS_PER_ROW, SLOTS_PER_ROW), dtype=np.int64)
+    counted = texts.mapInPandas(count, f"at long, {columns}").groupBy("at").agg(*[F.sum(name).alias(name) for name in names]).toPandas()
+    out[counted["at"].to_numpy(dtype=np.int64)] = counted[names].to_numpy(dtype=np.int64)
+    return out.ravel()
 
 
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -153,6 +158,8 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
     entries = sketches.join(one.select(F.col("node").alias("_node"), "_d", "_t"), chosen & (F.col("node") == F.col("_node"))).select(
         "node", "n", F.posexplode("first").alias("at", "shingle")
     )
+    # Holds for every entry. With it both uses of the entries need the same columns, so Spark moves the sketches once, not twice.
+    entries = entries.where(_linked(F.col("n") - F.col("at"), F.col("n"), F.col("n") - F.col("at"), percent))
     shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("at").alias("_front")).where("_n > 1")
     index = keep(entries.join(shared, "shingle").where(_may_pair(percent)).drop("_n", "_front"))
     labels, links, turn = None, None, 0
