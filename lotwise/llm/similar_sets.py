@@ -40,7 +40,6 @@ from lotwise.llm.shingles import shingle_hashes
 SLOTS = 1 << 18
 # Counters travel this many to a row.
 SLOTS_PER_ROW = 16
-PARITIES = 1024
 # Lists of nodes up to this size are sent to every task instead of moving the texts to them.
 MOST_SENT_ROWS = 2_000_000
 # Pairs for each index entry above which another round of centres is worth more than comparing all.
@@ -70,7 +69,7 @@ def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """``(doc_id, text_hash, n, node, parity, first)``: set size, a hash of the set, for
-    each of ``PARITIES`` groups of shingles whether the set holds an odd number, and its rarest shingles."""
+    each of about ``n`` groups of shingles whether the set holds an odd number, and its rarest shingles."""
     shared = texts.sparkSession.sparkContext.broadcast(slot_counts(texts.select("text"), size))
 
     @F.pandas_udf("n int, node long, parity array<long>, first array<long>")
@@ -84,7 +83,8 @@ def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 needed = n - -(-n * percent // 100) + 1 if n else 0
                 order = np.lexsort((found, counts[(found % np.uint64(SLOTS)).astype(np.int64)]))[:needed]
                 signed = found.view(np.int64)
-                odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % PARITIES, minlength=PARITIES) & 1
+                groups = 1 << min(max(n - 1, 63).bit_length(), 24)
+                odd = np.bincount((found >> np.uint64(40)).astype(np.int64) % groups, minlength=groups) & 1
                 rows.append((n, int(signed.sum()), np.packbits(odd.astype(np.uint8)).view(np.int64), signed[order]))
             yield pd.DataFrame(rows, columns=["n", "node", "parity", "first"])
 
@@ -120,11 +120,23 @@ def _may_pair(percent: int) -> Column:
     return _linked(left, F.col("n") + F.col("_front"), left, percent)
 
 
+def _folded(parity: Column, length: Column) -> Column:
+    """``parity`` as it would be with fewer groups; both lengths are powers of two."""
+
+    def together(first: Column) -> Column:
+        same = F.sequence(first, F.size(parity), length)
+        return F.aggregate(same, F.lit(0).cast("bigint"), lambda odd, i: odd.bitwiseXOR(F.element_at(parity, i)))
+
+    return F.when(F.size(parity) == length, parity).otherwise(F.transform(F.sequence(F.lit(1), length), together))
+
+
 def _near_parity(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """``pairs`` without those that differ in more parities than similar sets differ in shingles."""
     left = nodes.select(F.col("node").alias("a"), F.col("parity").alias("_a"))
     right = nodes.select(F.col("node").alias("b"), F.col("parity").alias("_b"))
-    differ = F.aggregate(F.zip_with("_a", "_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    length = F.least(F.size("_a"), F.size("_b"))
+    both = F.zip_with(_folded(F.col("_a"), length), _folded(F.col("_b"), length), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(both, F.lit(0), lambda s, x: s + x)
     return (
         pairs.join(left, "a")
         .join(right, "b")
