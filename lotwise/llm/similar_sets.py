@@ -222,10 +222,11 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
 
 
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, text_hash, n_shingles, component_id)`` for each row of ``docs``.
+    """``(doc_id, text_hash, n_shingles, component_id, label)`` for each row of ``docs``.
 
     Two documents are linked if they share at least ``percent`` % of their
-    distinct runs of ``size`` words.
+    distinct runs of ``size`` words. ``label`` tells groups apart whatever the
+    ids are; it is null for texts without shingles.
     """
     texts = docs.select("doc_id", "text")
     sketches = keep(_sketches(texts, size, percent))
@@ -233,22 +234,29 @@ def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     lowest = sketches.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("lowest"))
     group = lowest.join(labels, "node", "left").select("node", F.coalesce("label", "node").alias("label"), "lowest")
     smallest = group.groupBy("label").agg(F.min("lowest").alias("component_id"))
-    found = group.join(smallest, "label").select(F.col("node").alias("_node"), "component_id")
+    found = group.join(smallest, "label").select(F.col("node").alias("_node"), "component_id", "label")
     return sketches.join(found, (F.col("node") == F.col("_node")) & (F.col("n") > 0), "left").select(
-        "doc_id", "text_hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_hash", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "label"
     )
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal texts that each row of ``documents`` belongs to."""
-    return similar_documents(read_table(spark, data_dir, "documents"), size=3, percent=90).drop("text_hash")
+    return similar_documents(read_table(spark, data_dir, "documents"), size=3, percent=90).drop("text_hash", "label")
 
 
 def one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each group of similar ones."""
-    groups = similar_documents(docs, size, percent).where("doc_id <=> component_id")
-    kept = groups.groupBy("doc_id").agg(F.min("text_hash").alias("_t"), F.count(F.lit(1)).alias("_rows"))
-    kept = keep(kept.withColumnRenamed("doc_id", "_d"))
+    """``docs`` with one document, that of the smallest id, for each group of similar ones.
+
+    Ids may be missing or reused. Texts without shingles are in no group: of
+    these only repeats of the same id and text go.
+    """
+    copies = similar_documents(docs, size, percent).groupBy("label", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    alone = F.when(F.col("label").isNull(), F.struct("doc_id", "text_hash"))
+    # Without an id and without words, nothing says that two rows are the same document.
+    rows_of_one = F.when(F.col("label").isNull() & F.col("doc_id").isNull(), 1).otherwise(F.col("_rows"))
+    first = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), rows_of_one.alias("_rows"))
+    kept = keep(copies.groupBy("label", alone.alias("_alone")).agg(F.min(first).alias("one")).select("one._d", "one._t", "one._rows"))
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("_text"))
     found = rows.join(kept, F.col("doc.doc_id").eqNullSafe(F.col("_d")) & (F.col("_text") == F.col("_t")))
     once = found.where("_rows = 1").select("doc.*")

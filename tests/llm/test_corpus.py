@@ -172,6 +172,16 @@ def test_one_of_each_group_stays(docs, rows, none):
     assert similar_sets.one_of_each_group(none).isEmpty()
 
 
+def test_different_texts_stay_whatever_their_ids(spark, rows):
+    texts = [rows[k][1] for k in range(4)]
+    near = texts[0] + " " + texts[1]
+    given = [(None, texts[2]), (None, texts[3]), (None, texts[3]), (7, texts[0]), (7, texts[1]), (8, texts[1]), (7, near), (None, near)]
+    given += [(None, ""), (None, ""), (9, None), (9, "")]
+    kept = similar_sets.one_of_each_group(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    expected = [(None, texts[2]), (None, texts[3]), (7, texts[0]), (7, texts[1]), (7, near), (None, ""), (None, ""), (9, None), (9, "")]
+    assert Counter(map(tuple, kept)) == Counter(expected)
+
+
 def test_shingle_hashes_are_of_distinct_runs():
     assert len(shingle_hashes("a b c a b c", 3)) == 3 and len(shingle_hashes("a b", 3)) == 1 and not len(shingle_hashes(" ", 3))
     assert (word_hashes("Ab aB") == word_hashes("x ab")[1]).all() and word_hashes("é")[0] != word_hashes("É")[0]
