@@ -8,9 +8,11 @@ Four kinds of evidence are combined by Bayes' rule:
 * the host: how the texts of the same host read, smoothed by those of its
   domain's suffix, and these by those of all documents.
 
-The trigram model is fitted on a bounded sample of rows with a declared
-language (``FIT_ROWS`` in all). Suffix and host counts cover every row, by
-grouped aggregation.
+The trigram model is fitted on about ``FIT_ROWS`` different texts of each
+declared language, or all where there are fewer, so a rare language is learned
+as well as a frequent one. A declared language is taken for a typing error if
+it has under ``LEAST_ROWS`` rows in the whole table and these are under a
+thousandth of it. Suffix and host counts cover every row, by grouped aggregation.
 
 A document is rejected where its text reads like none of the languages: without
 letters it says nothing, and where every language finds it less likely than
@@ -30,9 +32,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.common import keep, read_table
+from lotwise.llm.common import keep, read_table, unit_interval
 
 FIT_ROWS = 4_000
+LEAST_ROWS = 5
 BUCKETS = 1 << 15
 # The declared language is right this often, and a host's texts weigh as many documents of their parent's.
 TRUST_DECLARED = 0.9
@@ -54,10 +57,15 @@ def _trigrams(text: str) -> np.ndarray:
 
 
 def fit_trigrams(docs: DataFrame, text: Column, declared: Column, fit_rows: int = FIT_ROWS) -> tuple[list[str], np.ndarray]:
-    """The languages declared in the sample and their log trigram probabilities; the last column is chance."""
+    """The declared languages and their log trigram probabilities; the last column is chance."""
     labelled = docs.select(text.alias("text"), F.lower(declared).alias("lang")).where("lang is not null and lang <> '' and text is not null")
-    share = fit_rows / max(1, labelled.count())
-    drawn = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)).limit(2 * fit_rows)
+    sizes = keep(labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("text").alias("texts")))
+    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    sizes = sizes.where(F.col("rows") >= min(LEAST_ROWS, total / 1000))
+    langs = sorted(row["lang"] for row in sizes.select("lang").collect())
+    place = {lang: i for i, lang in enumerate(langs)}
+    # Copies of a text are drawn together, so they count once.
+    drawn = labelled.join(F.broadcast(sizes), "lang").where(unit_interval("text") * F.col("texts") < fit_rows).select("lang", "text").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -67,16 +75,15 @@ def fit_trigrams(docs: DataFrame, text: Column, declared: Column, fit_rows: int
                 sums[lang] = sums[lang] + found if lang in sums else found
         for lang, found in sums.items():
             used = np.flatnonzero(found)
-            yield pd.DataFrame({"lang": lang, "bucket": used, "n": found[used]})
-
-    counted = drawn.mapInPandas(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    # A language of a few trigrams is a typing error rather than a language.
-    sizes = counted.groupby("lang")["n"].sum() if len(counted) else pd.Series(dtype=float)
-    langs = sorted(sizes[sizes >= 0.001 * sizes.sum()].index)
-    table = np.full((BUCKETS, len(langs) + 1), 0.5)
-    for i, lang in enumerate(langs):
-        own = counted[counted["lang"] == lang]
-        table[own["bucket"].to_numpy(), i] += own["n"].to_numpy()
+            yield pd.DataFrame({"lang": place[lang], "bucket": used, "n": found[used]})
+
+    counted = drawn.mapInPandas(count, "lang int, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
+    # Texts without letters teach nothing.
+    learned = sorted(counted["lang"].unique())
+    table = np.full((BUCKETS, len(learned) + 1), 0.5)
+    at = np.searchsorted(learned, counted["lang"].to_numpy())
+    table[counted["bucket"].to_numpy(), at] += counted["n"].to_numpy()
+    langs = [langs[i] for i in learned]
     table[:, len(langs)] = 1.0
     return langs, np.log(table / table.sum(axis=0)).astype(np.float32)
 
@@ -133,7 +140,7 @@ def identify(rows: DataFrame, text: Column, declared: Column, address: Column) -
         text_evidence(text, model, spark).alias("text"),
     )
     by_text = [F.col("text")[i] for i in range(n)]
-    best = F.greatest(*by_text) if n > 1 else by_text[0]
+    best = F.array_max(F.slice("text", 1, n))
     votes = [F.count_if((F.col("text")[n + 1] > 0) & (x == best)).cast("double").alias(f"n{i}") for i, x in enumerate(by_text)]
     hosts = keep(read.select("host", "suffix", "text").groupBy("host", "suffix").agg(*votes))
 

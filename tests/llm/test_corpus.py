@@ -223,6 +223,19 @@ def test_language_comes_from_the_text_and_odd_texts_are_rejected(spark, none):
     assert [r[0] for r in page.select(language.markup_language(page.html)).collect()] == ["de", None, None]
 
 
+def test_rare_languages_are_learned_and_typing_errors_are_not(spark):
+    draw = random.Random(3)
+    said = {"en": "the with that is and thing of water".split(), "el": "και το της να είναι νερό που με".split()}
+    langs = ["en"] * 12_000 + ["el"] * 6
+    rows = [(i, " ".join(draw.choices(said[x], k=30)), x, None) for i, x in enumerate(langs)]
+    rows[5] = (5, rows[5][1], "em", None)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = language.identify(docs, docs.text, docs.lang, docs.source).where("doc_id = 5 or doc_id >= 12000").collect()
+    assert {r["doc_id"]: (r["identified"]["language"], r["identified"]["accepted"]) for r in found} == {5: ("en", True)} | {
+        i: ("el", True) for i in range(12_000, 12_006)
+    }
+
+
 def test_arc_files_become_warc_and_come_back(spark, scratch):
     body = b"<p>" + b"same " * 40
     http = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n"
