@@ -10,9 +10,9 @@ Archives are written by Spark's text writer, with the end of a WARC record as
 the line separator, so they can go to any file system that Spark reaches.
 
 Defined results: an empty payload is allowed; a payload under
-``LEAST_SHARED`` bytes is always kept whole; an archive is read up to the first
-header that makes no sense, and what comes before that is kept; no archives
-give no records.
+``LEAST_SHARED`` bytes is always kept whole; where a header makes no sense or
+its record is cut off, reading goes on at the next line that is a header, and a
+metadata record tells how many bytes were skipped; no archives give no records.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,6 +39,28 @@ ARC_FIELDS = {
 }
 
 
+# Addresses and content types may hold spaces, so the host's number and the date show where the address ends.
+ARC_HEADER = re.compile(r"(\S.*?) ([0-9A-Fa-f.:]+|-) ([0-9]{8,17}) (.+)")
+SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*:")
+
+
+def _arc_header(line: bytes, version: int, expected: bool) -> dict | None:
+    """The fields of a header line, or nothing if it is none. Where one is ``expected``, the number of fields is enough."""
+    text = line.decode("utf-8", "replace").strip()
+    if (found := ARC_HEADER.fullmatch(text)) and (expected or SCHEME.match(text)):
+        url, ip, date, rest = found.groups()
+        parts = rest.split(" ")
+        # The content type ends before the next number or dash: the length, or version 2's result code.
+        end = next((i for i, part in enumerate(parts) if i and (part == "-" or part.isdecimal())), 0)
+        header = {"url": url, "ip": ip, "date": date, "mime": " ".join(parts[:end]), "length": parts[-1]}
+    else:
+        parts = text.split(" ")
+        if not expected or len(parts) != len(ARC_FIELDS[version]):
+            return None
+        header = dict(zip(ARC_FIELDS[version], parts))
+    return header if re.fullmatch("[0-9]{1,18}", header["length"]) else None
+
+
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
     """An HTTP response's head, with the blank line, and its body; other content is all body."""
     if block.startswith(b"HTTP/"):
@@ -48,22 +71,34 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def parse_arc(content: bytes) -> Iterator[dict]:
-    """The records of one ARC file, the version block first."""
+    """The records of one ARC file, the version block first, and one of kind ``metadata`` for each skipped stretch."""
     data = gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
-    at, version = 0, 1
+    at, version, damaged, archive = 0, 1, None, {}
+
+    def skipped(end: int) -> dict:
+        note = f"skipped-bytes: {end - damaged}\r\n".encode()
+        about = {"url": archive.get("url"), "ip": None, "date": archive.get("date"), "mime": "application/warc-fields"}
+        return {"offset": damaged, "kind": "metadata", **about, "head": b"", "payload": note}
+
     while at < len(data):
         end = data.find(b"\n", at)
-        parts = data[at:end].decode("utf-8", "replace").strip().split(" ") if end > at else []
-        opening = bool(parts) and parts[0].startswith("filedesc:")
+        start = end + 1 if end >= 0 else len(data)
+        line = data[at:start]
+        opening = line.startswith(b"filedesc:")
         if opening:
             # The version is the first number of the block itself.
-            version = 2 if data[end + 1 : end + 2] == b"2" else 1
-        fields = ARC_FIELDS[version]
-        if len(parts) != len(fields) or not parts[-1].isdigit() or end + 1 + int(parts[-1]) > len(data):
-            return
-        header = dict(zip(fields, parts))
-        block = data[end + 1 : end + 1 + int(header["length"])]
+            version = 2 if data[start : start + 1] == b"2" else 1
+        header = _arc_header(line, version, damaged is None)
+        if header is None or start + int(header["length"]) > len(data):
+            damaged = at if damaged is None else damaged
+            at = start
+            continue
+        if damaged is not None:
+            yield skipped(at)
+            damaged = None
+        block = data[start : start + int(header.pop("length"))]
         head, payload = (b"", block) if opening else _split_http(block)
+        archive = header if opening else archive
         yield {
             "offset": at,
             "kind": "warcinfo" if opening else "response",
@@ -74,9 +109,11 @@ def parse_arc(content: bytes) -> Iterator[dict]:
             "head": head,
             "payload": payload,
         }
-        at = end + 1 + len(block)
+        at = start + len(block)
         while data[at : at + 1] in (b"\n", b"\r"):
             at += 1
+    if damaged is not None:
+        yield skipped(len(data))
 
 
 def arc_records(files: DataFrame) -> DataFrame:

@@ -260,6 +260,25 @@ def test_arc_files_become_warc_and_come_back(spark, scratch):
     assert found["dns:x"]["payload"] == b"\r\n\r\nraw\r\n\r\n\xff" and found[None]["type"] == "warcinfo"
 
 
+def test_arc_headers_may_hold_spaces_and_damage_costs_only_its_record():
+    # Archives made up for this test; the damage is deliberate.
+    for version, middle in ((1, b""), (2, b"200 - http://x/y z 9 b.arc ")):
+        opening = b"filedesc://a.arc 0.0.0.0 20260102030405 text/plain %s10\n%d 0 x\nURL\n\n" % (b"200 - - 0 a.arc " * (version - 1), version)
+
+        def record(url, mime, content, middle=middle):
+            return b"%s 192.0.2.1 20260102030405 %s %s%d\n%s\n" % (url, mime, middle, len(content), content)
+
+        damaged = b"http://lost/ 192.0.2.1 2026\nits text\nnote: 5\n"
+        data = opening + record(b"http://a/b c", b"text/html; charset=x", b"one\ntwo") + damaged + record(b"http://d/", b"text/html", b"three")
+        found = list(archives.parse_arc(data + b"http://cut/ 192.0.2.1 20260102030405 text/html 99\nfour"))
+        assert [(r["kind"], r["url"], r["mime"], r["payload"]) for r in found[1:]] == [
+            ("response", "http://a/b c", "text/html; charset=x", b"one\ntwo"),
+            ("metadata", "filedesc://a.arc", "application/warc-fields", b"skipped-bytes: %d\r\n" % len(damaged)),
+            ("response", "http://d/", "text/html", b"three"),
+            ("metadata", "filedesc://a.arc", "application/warc-fields", b"skipped-bytes: 54\r\n"),
+        ]
+
+
 def test_gradients_and_carried_state():
     draw, classes = np.random.default_rng(0), 7
     weights = initial(classes, np.log(np.ones(classes) / classes)).astype(float)
