@@ -1,9 +1,12 @@
 """Score documents with a gated recurrent language model that Spark trains on the corpus.
 
-A word's probability has two factors: that of its class, which the network
-predicts from all that came before in the document, and the word's share of
-its class, counted over all training documents. The most frequent words and the end of a document are
-classes of their own; the others are grouped by how they end.
+A word's probability has two factors, and the network predicts both from all
+that came before in the document: that of the word's class, and that of the word
+within its class. The most frequent words and the end of a document are classes
+of their own; the others are grouped by how they end, into more classes the
+larger the vocabulary is. The ``WORD_VECTORS`` most frequent words have vectors
+of their own, as input and as output. In each class the rarer ones share one,
+and are told apart by how often they were counted.
 
 Counts, training and scoring are Spark jobs over whole texts. Training goes
 through all training documents: each task trains on its own, and the weights
@@ -32,7 +35,9 @@ from lotwise.llm.recurrent import Trainer, initial, log_likelihood
 from lotwise.llm.shingles import words_and_endings
 
 SENT_WORDS = 1 << 18
-OWN_CLASSES, ENDING_CLASSES = 24, 39
+WORD_VECTORS = 1 << 12
+# Endings have at least so many classes, more as the root of the vocabulary's size grows, and at most so many.
+OWN_CLASSES, ENDING_CLASSES, MOST_ENDING_CLASSES = 24, 39, 1000
 ROUNDS = 2
 ADDED = 0.1
 PORTION_CHARS = 10_000_000
@@ -80,21 +85,24 @@ class Vocabulary:
     distinct: int
     words: np.ndarray  # frequent words, sorted
     counts: np.ndarray
-    own: np.ndarray  # words that are classes of their own, sorted
-    class_of_ending: np.ndarray
-    class_total: np.ndarray  # log10 of what a class's word counts are divided by
-    log_prior: np.ndarray
+    own: np.ndarray  # words with a vector of their own, sorted
+    own_token: np.ndarray  # the network's token for each of them
+    token_of_ending: np.ndarray  # and for other words
+    class_of: np.ndarray  # by token
+    rare_total: np.ndarray  # by token, log10 of what the counts of rarer words are divided by; NaN for words with a vector
+    log_prior: np.ndarray  # by class
+    log_share: np.ndarray  # by token, within its class
 
     @property
     def classes(self) -> int:
         return len(self.log_prior)
 
-    def classify(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        kind = self.class_of_ending[endings]
+    def tokens(self, words: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        token = self.token_of_ending[endings]
         if len(self.own):
             at = np.minimum(np.searchsorted(self.own, words), len(self.own) - 1)
-            kind = np.where(self.own[at] == words, at, kind)
-        return kind
+            token = np.where(self.own[at] == words, self.own_token[at], token)
+        return token
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
@@ -111,29 +119,53 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     words = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
     words, n, ends = words[order], top["n"].to_numpy(dtype=np.int64)[order], top["ending"].to_numpy(dtype=np.int64)[order]
-    frequent = np.lexsort((words, -n))[:OWN_CLASSES]
-    own = np.sort(frequent)
+    frequent = np.lexsort((words, -n))[:WORD_VECTORS]
+    single, grouped = frequent[:OWN_CLASSES], frequent[OWN_CLASSES:]
     # Endings are two bytes, so this table is bounded.
     table = counts.groupBy("ending").agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).toPandas()
     size, types = np.zeros(1 << 16), np.zeros(1 << 16)
     size[table["ending"].to_numpy(dtype=np.int64)] = table["n"]
     types[table["ending"].to_numpy(dtype=np.int64)] = table["words"]
     total, distinct = int(size.sum()), int(types.sum())
-    np.subtract.at(size, ends[own], n[own])
-    np.subtract.at(types, ends[own], 1)
-    rest = len(own) + ENDING_CLASSES
-    class_of_ending = np.full(1 << 16, rest, dtype=np.int64)
-    common = np.argsort(-size, kind="stable")[:ENDING_CLASSES]
-    class_of_ending[common] = len(own) + np.arange(ENDING_CLASSES)
-    class_size = np.concatenate([n[own], np.bincount(class_of_ending, weights=size, minlength=rest + 1)[len(own) :]])
-    class_types = np.concatenate([np.ones(len(own)), np.bincount(class_of_ending, weights=types, minlength=rest + 1)[len(own) :]])
-    divisor = class_size + ADDED * (class_types + 1)
-    return Vocabulary(total, distinct, words, n, words[own], class_of_ending, np.log10(divisor), np.log(divisor / divisor.sum()))
+    np.subtract.at(size, ends[single], n[single])
+    np.subtract.at(types, ends[single], 1)
+    by_ending = min(max(ENDING_CLASSES, int(distinct**0.5) // 4), MOST_ENDING_CLASSES)
+    last = len(single) + by_ending
+    class_of_ending = np.full(1 << 16, last, dtype=np.int64)
+    class_of_ending[np.argsort(-size, kind="stable")[:by_ending]] = len(single) + np.arange(by_ending)
+    np.subtract.at(size, ends[grouped], n[grouped])
+    np.subtract.at(types, ends[grouped], 1)
+    # The tokens: words with a vector, then what is left of each class by ending, put in the order of their classes.
+    rare_size, rare_types = (np.bincount(class_of_ending, weights=x, minlength=last + 1)[len(single) :] for x in (size, types))
+    kinds = np.concatenate([np.arange(len(single)), class_of_ending[ends[grouped]], np.arange(len(single), last + 1)])
+    rare_mass = rare_size + ADDED * (rare_types + 1)
+    mass = np.concatenate([n[frequent] + ADDED, rare_mass])
+    order = np.argsort(kinds, kind="stable")
+    token = np.empty(len(order), dtype=np.int64)
+    token[order] = np.arange(len(order))
+    class_of, mass = kinds[order], mass[order]
+    class_mass = np.bincount(class_of, weights=mass)
+    rare_total = np.full(len(order), np.nan)
+    rare_total[token[len(frequent) :]] = np.log10(rare_mass)
+    sort = np.argsort(words[frequent])
+    return Vocabulary(
+        total=total,
+        distinct=distinct,
+        words=words,
+        counts=n,
+        own=words[frequent][sort],
+        own_token=token[: len(frequent)][sort],
+        token_of_ending=token[len(frequent) :][class_of_ending - len(single)],
+        class_of=class_of,
+        rare_total=rare_total,
+        log_prior=np.log(class_mass / class_mass.sum()),
+        log_share=np.log(mass / class_mass[class_of]),
+    )
 
 
 def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
     """The network's weights after every text has been used once."""
-    weights = initial(known.classes, known.log_prior)
+    weights = initial(known.classes, known.log_prior, known.log_share)
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(known)
     part = F.pmod(F.xxhash64("text"), F.lit(rounds))
@@ -141,10 +173,10 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
         start = context.broadcast(weights)
 
         def learn(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
-            trainer = Trainer(start.value, shared.value.classes)
+            trainer = Trainer(start.value, shared.value.classes, shared.value.class_of)
             for texts in _portions(batch["text"] for batch in batches):
                 words, endings, lengths = _tokens(texts)
-                trainer.learn(shared.value.classify(words, endings), lengths)
+                trainer.learn(shared.value.tokens(words, endings), lengths)
             if trainer.seen:
                 yield pd.DataFrame(
                     {"at": np.arange(len(trainer.weights)), "value": trainer.weights.astype(float) * trainer.seen, "seen": float(trainer.seen)}
@@ -167,13 +199,14 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((known, train(training, known)))
 
-    @F.pandas_udf("n_tokens long, n_known long, words double, classes double, rare array<long>")
+    @F.pandas_udf("n_tokens long, n_known long, words double, network double, rare array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, weights = shared.value
         logs = np.log10(known.counts + ADDED)
         for texts in _portions(batches):
             words, endings, lengths = _tokens(texts)
-            kinds = known.classify(words, endings)
+            tokens = known.tokens(words, endings)
+            divided = known.rare_total[tokens]
             of = np.repeat(np.arange(len(lengths)), lengths)
             found = np.zeros(len(words), dtype=bool)
             value = np.zeros(len(words))
@@ -182,13 +215,15 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 found = known.words[at] == words
                 value[found] = logs[at[found]]
             rare = np.split(words[~found].view(np.int64), np.cumsum(np.bincount(of[~found], minlength=len(lengths)))[:-1])
-            by_class = log_likelihood(weights, known.classes, kinds, lengths) / np.log(10)
+            # Rare words get their share of what the network gives to all rare words of the class.
+            shares = np.where(np.isnan(divided), 0.0, value - divided)
+            by_network = log_likelihood(weights, known.classes, tokens, lengths, known.class_of) / np.log(10)
             yield pd.DataFrame(
                 {
                     "n_tokens": lengths,
                     "n_known": np.bincount(of, weights=found, minlength=len(lengths)).astype(np.int64),
                     "words": np.bincount(of, weights=value, minlength=len(lengths)),
-                    "classes": by_class - np.bincount(of, weights=known.class_total[kinds], minlength=len(lengths)),
+                    "network": by_network + np.bincount(of, weights=shares, minlength=len(lengths)),
                     "rare": rare,
                 }
             )
@@ -202,7 +237,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         .groupBy("row")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED)).alias("more"), F.count("n").alias("more_known"))
     )
-    more = F.col("words") + F.coalesce("more", F.lit(0.0))
+    more = F.coalesce("more", F.lit(0.0))
     divisor = float(np.log10(known.total + ADDED * (known.distinct + 1)))
     return scored.join(others, "row", "left").select(
         "doc_id",
@@ -210,8 +245,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(known.total).cast("long").alias("train_tokens"),
-        (more - F.col("n_tokens") * divisor).alias("base_score"),
-        (more + F.col("classes")).alias("score"),
+        (F.col("words") + more - F.col("n_tokens") * divisor).alias("base_score"),
+        (F.col("network") + more).alias("score"),
     )
 
 

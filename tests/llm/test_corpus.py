@@ -300,6 +300,40 @@ def test_gradients_and_carried_state():
         at += n
 
 
+def test_gradients_within_classes():
+    draw, class_of = np.random.default_rng(1), np.array([0, 1, 1, 1, 2, 2])
+    weights = initial(3, np.zeros(3), np.zeros(6)).astype(float)
+    weights += draw.normal(0, 0.3, weights.shape)
+    trainer = Trainer(weights, 3, class_of)
+    window = draw.integers(0, 7, (6, 3)), draw.integers(0, 6, (6, 3)), draw.random((6, 3)) < 0.8, np.zeros((HIDDEN, 3))
+    gradient = trainer.gradient(*window)[2]
+    for i in [*draw.integers(0, len(weights), 20), *range(len(weights) - 20, len(weights))]:
+        trainer.weights[i] += 1e-4
+        above = trainer.gradient(*window)[1]
+        trainer.weights[i] -= 2e-4
+        below = trainer.gradient(*window)[1]
+        trainer.weights[i] += 1e-4
+        assert (above - below) / 2e-4 == pytest.approx(gradient[i], abs=1e-6)
+    every = sum(np.exp(log_likelihood(weights, 3, np.array([a, b]), np.array([2]), class_of)[0]) for a in range(6) for b in range(6))
+    assert every == pytest.approx(1)
+
+
+def test_held_out_texts_score_by_their_words_order(spark):
+    # Sixty equally frequent words of one ending, each mostly followed by the next.
+    draw, names = random.Random(4), [f"{a}{b}ing" for a in "bcdfgh" for b in "aeiouklmnp"]
+    texts = []
+    for _ in range(1500):
+        at = draw.randrange(60)
+        texts.append([names[at := (at + 1) % 60 if draw.random() < 0.9 else draw.randrange(60)] for _ in range(60)])
+    rows = [(i, " ".join(t), i >= 1400) for i, t in enumerate(texts)]
+    rows += [(i + 1000, " ".join(draw.sample(t, len(t))), True) for i, t in enumerate(texts) if i >= 1400]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean").coalesce(2)
+    found = {r["doc_id"]: r for r in language_model.score_texts(docs, docs.held).where("held_out").collect()}
+    ordered, mixed = [found[i] for i in range(1400, 1500)], [found[i] for i in range(2400, 2500)]
+    assert sum(r["score"] for r in ordered) > 0.9 * sum(r["base_score"] for r in ordered)
+    assert all(a["score"] > b["score"] for a, b in zip(ordered, mixed))
+
+
 def test_scores_count_exactly_and_beat_word_frequencies(spark, folder, rows):
     found = {r["doc_id"]: r for r in language_model.document_scores(spark, folder).collect()}
     tokens = {i: [*SPACED.findall((t or "").translate(LOWER)), None] for i, t, *_ in rows}
