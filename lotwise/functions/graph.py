@@ -1,8 +1,11 @@
-"""Connected components of an undirected edge list, by min-label propagation.
+"""Connected components of an undirected edge list, by alternating star contraction.
 
-Each iteration is two grouped aggregations and a join: labels never gather a
-component in one task, and partial aggregation keeps a hub node cheap. The
-label table is checkpointed every iteration to cut lineage.
+Edges are kept with their larger end first. A large star hands every larger
+neighbour of a node to the smallest node known nearby; a small star does the
+same for the smaller neighbours. Both shorten paths by a factor each time, so
+the number of rounds grows with the logarithm of the longest chain. The edges
+never become more than they were, and a component never gathers in one task:
+minima are partial aggregations, and joins move single edges.
 """
 
 from __future__ import annotations
@@ -13,27 +16,42 @@ from pyspark.sql import functions as F
 from lotwise.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iter: int = 10_000) -> DataFrame:
-    """``(node, label)`` with ``label`` the smallest node of the node's component."""
+def _large_star(edges: DataFrame) -> DataFrame:
+    ends = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    nearby = ends.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("_m")).where(F.col("_m") < F.col("low"))
+    return edges.join(nearby, "low", "left").select("high", F.coalesce("_m", "low").alias("low")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    nearby = edges.groupBy("high").agg(F.min("low").alias("_m"))
+    moved = edges.join(nearby, "high").where(F.col("low") > F.col("_m")).select(F.col("low").alias("high"), F.col("_m").alias("low"))
+    return moved.unionByName(nearby.select("high", F.col("_m").alias("low"))).distinct()
+
+
+def _mark(edges: DataFrame) -> tuple:
+    """Equal for equal edge lists."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low"))).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, label)`` with ``label`` the smallest node of the node's component.
+
+    Edges with a missing end are left out; an edge from a node to itself only names the node.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    given = (
+        edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        .select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low"))
         .distinct()
         .checkpoint(eager=True)
     )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
-        nxt = (
-            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("_m", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
-        labels = nxt
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError("connected components did not converge")
+    stars = given.where("high > low")
+    before = _mark(stars)
+    while before[0]:
+        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+        now = _mark(stars)
+        if now == before:
+            break
+        before = now
+    nodes = given.select(F.explode(F.array("high", "low")).alias("node")).select("node", F.col("node").alias("label"))
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("label")).unionByName(nodes).groupBy("node").agg(F.min("label").alias("label"))
