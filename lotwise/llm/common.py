@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import string
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.session import ensure_checkpoint_dir
 
+PORTION_CHARS = 2_000_000
 
 
 def _run_without(codes: Iterable[int]) -> str:
@@ -60,3 +62,11 @@ def keep(df: DataFrame) -> DataFrame:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared checkpoint folder."""
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def portions(batches: Iterator[pd.Series], chars: int = PORTION_CHARS) -> Iterator[pd.Series]:
+    """Texts in portions of bounded length, or one at a time where they are longer."""
+    for texts in batches:
+        portion = texts.str.len().fillna(0).cumsum() // chars
+        for _, some in texts.groupby(portion, sort=True):
+            yield some

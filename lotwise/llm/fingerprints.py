@@ -5,7 +5,10 @@ words that many documents use say little about one of them, and very rare ones
 are often misspelt. A document's lexicon terms are sorted and hashed, once for
 each of several random parts of the lexicon, so that an edit changes only the
 hashes of the parts that it touches. The parts are chosen fine enough for a
-document's length that one or two of its terms fall into each.
+document's length that one or two of its terms fall into each; of a long text's
+many parts the first ``LEXICONS`` tell how alike two texts are. One more hash
+covers all its lexicon terms, so texts with different ones never share a
+fingerprint.
 
 The least document frequency is a share of all documents, so the lexicon's size
 is bounded by the mean number of terms in a document divided by that share. It
@@ -82,7 +85,7 @@ def _subset_hashes(found: Column, level: Column) -> Column:
 
 
 def with_fingerprint(df: DataFrame, text: str, table: list[int], name: str) -> DataFrame:
-    """Replace column ``text`` by ``name``: ``(level, fine, coarse)``."""
+    """Replace column ``text`` by ``name``: ``(level, whole, fine, coarse)``."""
     bits = F.from_json(F.lit(json.dumps(table)), "array<bigint>")
     size = len(table) * 64  # a power of two
     others = [c for c in df.columns if c != text]
@@ -100,6 +103,7 @@ def with_fingerprint(df: DataFrame, text: str, table: list[int], name: str) -> D
         *others,
         F.struct(
             F.col("_level").alias("level"),
+            F.xxhash64("_in").alias("whole"),
             _subset_hashes(F.col("_in"), F.col("_level")).alias("fine"),
             _subset_hashes(F.col("_in"), F.greatest(F.col("_level") - 1, F.lit(0))).alias("coarse"),
         ).alias(name),
@@ -124,8 +128,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(f: Column) -> Column:
-    """The fingerprint as text: level, then the hashes in hexadecimal."""
-    short = F.transform(F.concat(f["fine"], f["coarse"]), lambda h: F.lower(F.hex(h)))
+    """The fingerprint as text: level, then the hashes in hexadecimal, that of all terms first."""
+    short = F.transform(F.concat(F.array(f["whole"]), f["fine"], f["coarse"]), lambda h: F.lower(F.hex(h)))
     return F.concat_ws("-", f["level"].cast("string"), F.array_join(short, "."))
 
 
@@ -140,7 +144,7 @@ def _next_ids(docs: DataFrame) -> DataFrame:
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, and the same text with its last quarter replaced by the next document's start."""
     table = lexicon(docs)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     follows = keep(_next_ids(docs))
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     lengths = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).groupBy("doc_id").agg(F.max(quarter).alias("wanted"))

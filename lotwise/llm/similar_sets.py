@@ -10,8 +10,11 @@ only if a chain of links between similar texts leads from one to the other.
   skipped wherever positions add up to more.
 * In each list, all nodes are first compared with one centre. The nodes similar
   to it take over its answer: they are in its group, are never compared with
-  each other, and a group of many thousand near copies stays linear. Only nodes
-  of different groups are compared after that.
+  each other, and a group of many thousand near copies stays linear. This goes on
+  with new centres while it shortens the lists; only nodes of different groups are
+  compared after that.
+* The sets of centres that many nodes are compared with are sent to all tasks, up
+  to a size in bytes, and the texts stay where they are.
 * Before two sets are compared, a short summary of each rules out most pairs
   that only have a passage in common.
 
@@ -34,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.graph import connected_components
-from lotwise.llm.common import keep, read_table
+from lotwise.llm.common import keep, portions, read_table
 from lotwise.llm.shingles import shingle_hashes
 
 SLOTS = 1 << 18
@@ -44,7 +47,12 @@ SLOTS_PER_ROW = 16
 MOST_SENT_ROWS = 2_000_000
 # Pairs for each index entry above which another round of centres is worth more than comparing all.
 PAIRS_PER_ENTRY = 100
-MOST_ROUNDS = 8
+# Another round must leave fewer than this share of the pairs.
+SHORTENED = 0.8
+# A centre of more pairs than this has its set sent to all tasks, for so many centres and 8-byte shingles at most.
+PAIRS_OF_SENT = 100
+MOST_SENT_SETS = 1000
+MOST_SENT_SHINGLES = 4_000_000
 
 
 def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
@@ -52,8 +60,8 @@ def slot_counts(texts: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(SLOTS, dtype=np.int64)
-        for batch in batches:
-            found = [shingle_hashes(text, size) for text in batch["text"]]
+        for texts in portions(batch["text"] for batch in batches):
+            found = [shingle_hashes(text, size) for text in texts]
             total += np.bincount((np.concatenate(found) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         rows = pd.DataFrame(total.reshape(-1, SLOTS_PER_ROW), columns=names)
         rows.insert(0, "at", np.arange(len(rows)))
@@ -75,9 +83,9 @@ def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
     @F.pandas_udf("n int, node long, parity array<long>, first array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         counts = shared.value
-        for batch in batches:
+        for texts in portions(batches):
             rows = []
-            for text in batch:
+            for text in texts:
                 found = shingle_hashes(text, size)
                 n = len(found)
                 needed = n - -(-n * percent // 100) + 1 if n else 0
@@ -91,18 +99,21 @@ def _sketches(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.select("doc_id", F.xxhash64("text").alias("text_hash"), sketch("text").alias("s")).select("doc_id", "text_hash", "s.*")
 
 
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of each node, given with the ``(_d, _t)``, id and text hash, of one of its documents."""
+    found = texts.withColumn("text_hash", F.xxhash64("text"))
+    return found.join(nodes, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("text_hash") == F.col("_t")))
+
+
 def _sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``(node, members)`` for nodes given with the ``(_d, _t)``, id and text hash, of one of their documents."""
+    """``(node, members)`` for ``nodes``."""
 
     @F.pandas_udf("array<long>")
     def members(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([shingle_hashes(text, size).view(np.int64) for text in batch])
+        for texts in portions(batches):
+            yield pd.Series([shingle_hashes(text, size).view(np.int64) for text in texts])
 
-    found = texts.withColumn("text_hash", F.xxhash64("text")).join(
-        nodes, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("text_hash") == F.col("_t"))
-    )
-    return found.select("node", members("text").alias("members")).dropDuplicates(["node"])
+    return _texts_of(texts, nodes).select("node", members("text").alias("members")).dropDuplicates(["node"])
 
 
 def _linked(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -145,21 +156,66 @@ def _near_parity(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _asked(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``wanted`` nodes with where to find them, sent to all tasks if they are few."""
+    asked = keep(nodes.join(wanted, "node"))
+    return F.broadcast(asked) if asked.count() <= MOST_SENT_ROWS else asked
+
+
+def _sent_sets(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> dict[int, np.ndarray]:
+    """The sets of the ``b`` that most pairs have in common."""
+    busiest = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("n"), F.max("n_b").alias("shingles")).where(F.col("n") > PAIRS_OF_SENT)
+    chosen, held = [], 0
+    for row in busiest.orderBy(F.desc("n"), "b").limit(MOST_SENT_SETS).collect():
+        held += row["shingles"]
+        if held > MOST_SENT_SHINGLES:
+            break
+        chosen.append((row["b"],))
+    if not chosen:
+        return {}
+    asked = _asked(nodes, F.broadcast(pairs.sparkSession.createDataFrame(chosen, "node long")))
+    return {row["node"]: np.array(row["members"], dtype=np.int64).view(np.uint64) for row in _sets(texts, asked, size).collect()}
+
+
+def _compare_with(sent: dict[int, np.ndarray], pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """``_compare`` for pairs whose ``b`` is in ``sent``."""
+    shared = pairs.sparkSession.sparkContext.broadcast(sent)
+
+    @F.pandas_udf("array<int>")
+    def common(texts: pd.Series, others: pd.Series) -> pd.Series:
+        found = []
+        for text, centres in zip(texts, others):
+            own = shingle_hashes(text, size)
+            found.append([int(np.isin(own, shared.value[b], assume_unique=True).sum()) for b in centres])
+        return pd.Series(found)
+
+    # A node has at most one pair with each of the sets that were sent.
+    wanted = pairs.groupBy(F.col("a").alias("node")).agg(
+        F.first("n_a").alias("n_a"), F.collect_list("b").alias("b"), F.collect_list("n_b").alias("n_b")
+    )
+    found = _texts_of(texts, _asked(nodes, wanted)).dropDuplicates(["node"])
+    counted = found.select("node", "n_a", F.explode(F.arrays_zip("b", "n_b", common("text", "b").alias("common"))).alias("x"))
+    return counted.select(F.col("node").alias("a"), "x.b", "n_a", "x.n_b", "x.common")
+
+
 def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """Add ``common``, the number of shared shingles, to pairs ``(a, b, ...)``.
+    """``(a, b, n_a, n_b, common)`` with the number of shared shingles for each of ``pairs``.
 
-    Only the sets of these pairs are worked out. They are bulky, so each side's
-    are made from the texts where they are needed rather than kept.
+    Only the sets of these pairs are worked out. They are bulky, so they are
+    made from the texts where they are needed rather than kept.
     """
 
     def side(name: str) -> DataFrame:
-        asked = keep(nodes.join(pairs.select(F.col(name).alias("node")).distinct(), "node", "left_semi"))
-        if asked.count() <= MOST_SENT_ROWS:
-            asked = F.broadcast(asked)
+        asked = _asked(nodes, rest.select(F.col(name).alias("node")).distinct())
         return _sets(texts, asked, size).select(F.col("node").alias(name), F.col("members").alias(f"_{name}"))
 
-    left, right = side("a"), side("b")
-    return pairs.join(left, "a").join(right, "b").withColumn("common", F.size(F.array_intersect("_a", "_b"))).drop("_a", "_b")
+    sent, rest = _sent_sets(pairs, texts, nodes, size), pairs
+    if sent:
+        busy = F.broadcast(pairs.sparkSession.createDataFrame([(b,) for b in sent], "b long"))
+        rest = pairs.join(busy, "b", "left_anti")
+    joined = rest.join(side("a"), "a").join(side("b"), "b")
+    counted = joined.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("_a", "_b")).alias("common"))
+    return counted.unionByName(_compare_with(sent, pairs.join(busy, "b"), texts, nodes, size)) if sent else counted
 
 
 def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -174,7 +230,7 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
     entries = entries.where(_linked(F.col("n") - F.col("at"), F.col("n"), F.col("n") - F.col("at"), percent))
     shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n"), F.min("at").alias("_front")).where("_n > 1")
     index = keep(entries.join(shared, "shingle").where(_may_pair(percent)).drop("_n", "_front"))
-    labels, links, turn = None, None, 0
+    labels, links, turn, pairs_before = None, None, 0, float("inf")
     while True:
         # Lists whose nodes are all in one group are done.
         now = index.withColumn("label", F.col("node")) if labels is None else index.join(
@@ -193,7 +249,7 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
         if not entries_now:
             return labels if labels is not None else sketches.select("node", F.col("node").alias("label")).limit(0)
         c = F.col("centre")
-        if turn < MOST_ROUNDS and pairs_now > PAIRS_PER_ENTRY * entries_now or turn == 0:
+        if turn == 0 or PAIRS_PER_ENTRY * entries_now < pairs_now < SHORTENED * pairs_before:
             pairs = index_now.where(
                 (F.col("label") != c["label"]) & _may_link(F.col("n"), F.col("at"), c["n"], c["at"], percent)
             ).select(F.col("node").alias("a"), c["node"].alias("b"), F.col("n").alias("n_a"), c["n"].alias("n_b")).distinct()
@@ -218,7 +274,7 @@ def similar_nodes(sketches: DataFrame, texts: DataFrame, size: int, percent: int
         labels = keep(connected_components(links))
         if last:
             return labels
-        turn += 1
+        turn, pairs_before = turn + 1, pairs_now
 
 
 def similar_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.llm import archives, decontaminate, fingerprints, language, language_model, licenses, mixing, sharding, similar_sets
 from lotwise.llm.recurrent import HIDDEN, Trainer, initial, log_likelihood
@@ -159,6 +160,17 @@ def _groups(rows, size, percent):
     return {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_any_lexicon_term_changes_a_fingerprint(spark):
+    draw = random.Random(10)
+    vocabulary = [f"t{i}" for i in range(3000)]
+    texts = [" ".join(draw.sample(vocabulary, 60)) for _ in range(400)]
+    long = draw.sample(vocabulary, 1500)
+    edits = [" ".join("other" if i == k else w for i, w in enumerate(long)) for k in range(0, 1500, 50)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, " ".join(long), *edits])], "doc_id long, text string")
+    found = fingerprints.with_fingerprint(docs.where("doc_id >= 400"), "text", fingerprints.lexicon(docs.where("doc_id < 400")), "f")
+    assert found.select(fingerprints.as_text(F.col("f"))).distinct().count() == 1 + len(edits)
+
+
 @pytest.mark.parametrize("size,percent", [(3, 90), (5, 80)])
 def test_similar_documents_equal_all_pairs(docs, rows, size, percent):
     found = similar_sets.similar_documents(docs, size, percent).collect()
@@ -172,6 +184,17 @@ def test_one_of_each_group_stays(docs, rows, none):
     assert similar_sets.one_of_each_group(none).isEmpty()
 
 
+def test_groups_hold_where_busy_sets_are_sent(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "PAIRS_OF_SENT", 1)
+    monkeypatch.setattr(similar_sets, "MOST_SENT_SHINGLES", 2000)
+    draw = random.Random(12)
+    base = [[f"w{draw.randrange(5000)}" for _ in range(n)] for n in (300, 300, 900)]
+    texts = [" ".join("new" if i in (k, 3 * k) else w for i, w in enumerate(words)) for words in base for k in range(40)]
+    rows = [(i, text) for i, text in enumerate(texts + texts[:3] + ["alone"])]
+    found = similar_sets.similar_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), 3, 90).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == _groups(rows, 3, 90)
+
+
 def test_different_texts_stay_whatever_their_ids(spark, rows):
     texts = [rows[k][1] for k in range(4)]
     near = texts[0] + " " + texts[1]
