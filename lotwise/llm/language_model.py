@@ -3,8 +3,8 @@
 A word's probability has two factors, and the network predicts both from all
 that came before in the document: that of the word's class, and that of the word
 within its class. The most frequent words and the end of a document are classes
-of their own; the others are grouped by how they end, into more classes the
-larger the vocabulary is. The ``WORD_VECTORS`` most frequent words have vectors
+of their own; the others are grouped by how they end, into about as many classes
+as each has words to choose from, which costs least. The ``WORD_VECTORS`` most frequent words have vectors
 of their own, as input and as output. In each class the rarer ones share one,
 and are told apart by how often they were counted.
 
@@ -30,28 +30,19 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm.common import keep, read_table
+from lotwise.llm.common import keep, portions, read_table
 from lotwise.llm.recurrent import Trainer, initial, log_likelihood
 from lotwise.llm.shingles import words_and_endings
 
 SENT_WORDS = 1 << 18
-WORD_VECTORS = 1 << 12
-# Endings have at least so many classes, more as the root of the vocabulary's size grows, and at most so many.
-OWN_CLASSES, ENDING_CLASSES, MOST_ENDING_CLASSES = 24, 39, 1000
+WORD_VECTORS = 1 << 10
+OWN_CLASSES = 24
 ROUNDS = 2
 ADDED = 0.1
 PORTION_CHARS = 10_000_000
 END_TOKEN, END_ENDING = np.uint64(1), 0
 
 
-def _portions(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The texts in portions of bounded length, or one at a time where they are longer."""
-    for texts in batches:
-        portion = texts.str.len().fillna(0).cumsum() // PORTION_CHARS
-        for _, some in texts.groupby(portion, sort=True):
-            yield some
-
-
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word hashes and endings of all texts, one after the other, each followed by the end token; and their numbers."""
     found = [words_and_endings(text) for text in texts]
@@ -67,7 +58,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``(word, ending, n)`` over all of ``texts``, words as hashes."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in _portions(batch["text"] for batch in batches):
+        for texts in portions((batch["text"] for batch in batches), PORTION_CHARS):
             words, endings, _ = _tokens(texts)
             words, first, n = np.unique(words, return_index=True, return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "ending": endings[first], "n": n})
@@ -129,7 +120,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = int(size.sum()), int(types.sum())
     np.subtract.at(size, ends[single], n[single])
     np.subtract.at(types, ends[single], 1)
-    by_ending = min(max(ENDING_CLASSES, int(distinct**0.5) // 4), MOST_ENDING_CLASSES)
+    by_ending = 1 + int(len(frequent) ** 0.5)
     last = len(single) + by_ending
     class_of_ending = np.full(1 << 16, last, dtype=np.int64)
     class_of_ending[np.argsort(-size, kind="stable")[:by_ending]] = len(single) + np.arange(by_ending)
@@ -174,7 +165,7 @@ def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS) -> np.ndarr
 
         def learn(batches: Iterator[pd.DataFrame], start=start) -> Iterator[pd.DataFrame]:
             trainer = Trainer(start.value, shared.value.classes, shared.value.class_of)
-            for texts in _portions(batch["text"] for batch in batches):
+            for texts in portions((batch["text"] for batch in batches), PORTION_CHARS):
                 words, endings, lengths = _tokens(texts)
                 trainer.learn(shared.value.tokens(words, endings), lengths)
             if trainer.seen:
@@ -203,7 +194,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, weights = shared.value
         logs = np.log10(known.counts + ADDED)
-        for texts in _portions(batches):
+        for texts in portions(batches, PORTION_CHARS):
             words, endings, lengths = _tokens(texts)
             tokens = known.tokens(words, endings)
             divided = known.rare_total[tokens]

@@ -123,7 +123,7 @@ class _Window:
 
     def __init__(self, parts: list[np.ndarray], before: np.ndarray, target: np.ndarray, state: np.ndarray, classes: int):
         x, u, out, bias = parts[:4]
-        turned, read_out, level = np.ascontiguousarray(u.T), np.ascontiguousarray(out.T), bias[:, None]
+        (inputs, turned, read_out), level = (np.ascontiguousarray(w.T) for w in (x, u, out)), bias[:, None]
         ones, lanes = np.ones(classes, dtype=state.dtype), np.arange(before.shape[1])
         self.kept = (before != len(x) - 1).astype(state.dtype)
         self.steps, self.chances = [], []
@@ -131,7 +131,7 @@ class _Window:
         for t in range(len(before)):
             h = state * self.kept[t]
             a = turned @ h
-            given = x[before[t]].T
+            given = inputs[:, before[t]]
             gates = a[: 2 * HIDDEN] + given[: 2 * HIDDEN]
             gates *= 0.5
             np.tanh(gates, out=gates)
