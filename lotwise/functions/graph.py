@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.session import ensure_checkpoint_dir
+from lotwise.functions.steps import settle
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,17 +38,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Edges with a missing end are left out; an edge from a node to itself only names the node.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
     given = (
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
         .select(F.greatest(src, dst).alias("high"), F.least(src, dst).alias("low"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    given = settle(given)
     stars = given.where("high > low")
     before = _mark(stars)
     while before[0]:
-        stars = _small_star(_large_star(stars)).checkpoint(eager=True)
+        stars = settle(_small_star(_large_star(stars)))
         now = _mark(stars)
         if now == before:
             break

@@ -46,6 +46,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.graph import connected_components
 from lotwise.functions.prefix import prefix_sums
 from lotwise.functions.ranking import with_position
+from lotwise.functions.steps import settle
 from lotwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 CHUNK = 1024
@@ -474,7 +475,9 @@ def admit_and_allocate(
     # A request may name whose lines it delivers (``line_order``) and the
     # request it retries (``prev``): a retry waits ('W') until that one is
     # decided, then is asked only if it was refused, else it is moot ('M').
+    # Without receipts stock only falls, so a retry is refused like the first.
     retries = "prev" in requests.columns
+    open_states = ["U", "W"] if lot_events is not None else ["U"]
     if retries:
         req = requests.select("order_id", "akey", "line_order", "prev")
     else:
@@ -522,14 +525,14 @@ def admit_and_allocate(
     rounds = 0
     while True:
         if retries:
-            state = _release_retries(state, prev_of)
+            state = _release_retries(state, prev_of, "U" if lot_events is not None else "R")
         undecided = state.where(F.col("st") == "U")
         if undecided.isEmpty():
             if retries and not state.where(F.col("st") == "W").isEmpty():
                 continue
             break
         rounds += 1
-        rows = demand.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", "U", "W"))
+        rows = demand.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", *open_states))
         # Only pools that still hold an undecided order need new bounds.
         active = rows.where(F.col("st") == "U").select("pool").distinct()
         rows = rows.join(active, "pool", "left_semi")
@@ -540,7 +543,7 @@ def admit_and_allocate(
             [F.floor(F.col("apos") / CHUNK)],
             {
                 "low": F.when(F.col("st") == "A", F.col("D")),
-                "undecided": F.when(F.col("st").isin("U", "W"), F.col("D")),
+                "undecided": F.when(F.col("st").isin(open_states), F.col("D")),
             },
         )
         verdicts = rows.where(F.col("st") == "U").select(
@@ -551,7 +554,7 @@ def admit_and_allocate(
         if state.join(sim_orders, "order_id", "left_semi").where(F.col("st") == "U").isEmpty():
             sim_v = verdicts.limit(0)
         else:
-            sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", "U", "W"))
+            sim_in = sim_lines.join(state.select("order_id", "st"), "order_id").where(F.col("st").isin("A", *open_states))
             # Only components with an undecided order can yield a verdict.
             live = sim_in.where(F.col("st") == "U").select("comp").distinct()
             sim_in = sim_in.join(live, "comp", "left_semi")
@@ -561,7 +564,7 @@ def admit_and_allocate(
         per_order = verdicts.unionByName(sim_v).groupBy("order_id").agg(
             F.bool_or("refuse").alias("_refuse"), F.bool_and("ok").alias("_ok")
         )
-        state = (
+        state = settle(
             state.join(per_order, "order_id", "left")
             .select(
                 "order_id",
@@ -574,7 +577,6 @@ def admit_and_allocate(
                 .alias("st"),
                 "_h",
             )
-            .checkpoint(eager=True)
         )
 
     admitted = state.where(F.col("st") == "A").select("order_id", "apos")
@@ -627,19 +629,19 @@ def admit_and_allocate(
     return Deliveries(decisions, takes, shorts, rounds)
 
 
-def _release_retries(state: DataFrame, prev_of: DataFrame) -> DataFrame:
-    """Waiting retries whose previous request is decided: asked ('U', or
+def _release_retries(state: DataFrame, prev_of: DataFrame, asked: str) -> DataFrame:
+    """Waiting retries whose previous request is decided: ``asked`` (or
     'R' when it can never fill) after a refusal, moot ('M') after an
     admission or another moot request."""
     before = state.select(F.col("order_id").alias("prev"), F.col("st").alias("_pst"))
     nxt = state.join(prev_of, "order_id").join(before, "prev", "left")
     st = (
         F.when(F.col("st") != "W", F.col("st"))
-        .when(F.col("_pst") == "R", F.when(F.coalesce("_h", F.lit(False)), "R").otherwise("U"))
+        .when(F.col("_pst") == "R", F.when(F.coalesce("_h", F.lit(False)), "R").otherwise(asked))
         .when(F.col("_pst").isin("A", "M"), "M")
         .otherwise("W")
     )
-    return nxt.select("order_id", "akey", "apos", st.alias("st"), "_h").checkpoint(eager=True)
+    return settle(nxt.select("order_id", "akey", "apos", st.alias("st"), "_h"))
 
 
 def shortfall_message(name, shortfall):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.core import (
@@ -106,6 +106,11 @@ def _flags(table: str) -> list:
     return flags
 
 
+def breaks_rules(table: str) -> Column:
+    """Whether a row of ``table`` breaks any of its column rules."""
+    return F.size(F.array_compact(F.array(*_flags(table)))) > 0
+
+
 def split_rows(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """(valid rows, violations) of one table."""
     flagged = df.withColumn("_v", F.array_compact(F.array(*_flags(table))))
