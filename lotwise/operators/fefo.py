@@ -30,6 +30,12 @@ Greedy FEFO is monotone (more earlier demand never leaves more stock), so
 both rules are safe, and the earliest undecided order always has ``low =
 high``, so each round decides at least one order. Simulated components
 report the same two verdicts from a low and a high replay.
+
+Receipts between deliveries. An order is then compared with the pool's running
+supply at its place in the sequence. That holds while lots only gain units; pools
+where a receipt moves a lot's expiry across the reporting date join the simulated
+components. Which lots were drawn on depends on the order of all movements, so
+pools with receipts are replayed once, after everything is decided.
 """
 
 from __future__ import annotations
@@ -50,6 +56,8 @@ from lotwise.functions.steps import settle
 from lotwise.session import ensure_checkpoint_dir, shuffle_partitions
 
 CHUNK = 1024
+# Rows of small components that one pandas call replays, on average.
+BIN_ROWS = 50_000
 
 SIM_SCHEMA = (
     "kind string, order_id bigint, line_id bigint, batch_id bigint, qty bigint, refuse boolean, ok boolean"
@@ -100,12 +108,12 @@ class Classified(NamedTuple):
     pure_lots: DataFrame
 
 
-def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame, simulate_all: bool = False) -> Classified:
+def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame, simulated: DataFrame | None = None) -> Classified:
     """Split lines (``line_id, order_id, akey, medicine_id, medicine_name,
     quantity``) by how their candidate set relates to name groups.
 
-    With ``simulate_all`` every line goes to a simulated component (used when
-    receipts change lots between deliveries)."""
+    Lines of the pools in ``simulated`` (column ``pool``) go to a simulated
+    component in any case."""
     groups = medicines.groupBy(F.lower("name").alias("nk_line")).agg(F.count(F.lit(1)).alias("_gsize"))
     products = medicines.select(F.col("id").alias("pid"), F.lower("name").alias("nk_pid")).join(
         groups.withColumnRenamed("nk_line", "nk_pid").withColumnRenamed("_gsize", "_psize"), "nk_pid"
@@ -132,8 +140,8 @@ def classify(lines: DataFrame, medicines: DataFrame, lots: DataFrame, simulate_a
     ln = ln.checkpoint(eager=True)
     impure = ln.where(F.col("kind") == "impure")
     edges = impure.select(F.col("nk_pid").alias("src"), F.coalesce("nk_line", "nk_pid").alias("dst"))
-    if simulate_all:
-        pools = ln.where(F.col("kind") == "pure").select(F.col("pool").alias("src"), F.col("pool").alias("dst"))
+    if simulated is not None:
+        pools = ln.join(simulated, "pool", "left_semi").select(F.col("pool").alias("src"), F.col("pool").alias("dst"))
         edges = edges.unionByName(pools)
     if edges.where(F.col("src") != F.col("dst")).isEmpty():
         # Only part-of-group lines: each touched name group is its own component.
@@ -355,9 +363,10 @@ def _simulate(sim_lines: DataFrame, sim_lots: DataFrame, mode: str, as_of: dt.da
     cols = ["comp", "batch_id", "medicine_id", "nk", "expiry_date", "quantity"]
     if "ev_seq" in sim_lots.columns:
         cols.append("ev_seq")
-    # Components are hashed into a bounded number of buckets so one pandas
-    # call replays many small components; a component never spans buckets.
-    buckets = 2 * shuffle_partitions(sim_lines.sparkSession)
+    # Components are hashed into buckets so one pandas call replays many small
+    # components; a component never spans buckets.
+    rows = sim_lines.count() + sim_lots.count()
+    buckets = max(2 * shuffle_partitions(sim_lines.sparkSession), rows // BIN_ROWS)
     bucket = F.pmod(F.xxhash64("comp"), F.lit(buckets))
     lots = sim_lots.select(*[F.col(c).alias(c) for c in cols]).withColumn("_bucket", bucket)
     lines = sim_lines.select(*[F.col(c).alias(c) for c in sim_lines.columns]).withColumn("_bucket", bucket)
@@ -433,6 +442,34 @@ def allocate_partial(lines: DataFrame, medicines: DataFrame, batches: DataFrame,
     return takes.unionByName(sim)
 
 
+def _unsteady_pools(lots: DataFrame, as_of: dt.date) -> DataFrame:
+    """Pools of ``timeline_lots`` in which a lot does more than gain units: a receipt moves
+    its expiry across ``as_of``, or fills up a stored negative quantity."""
+    fresh = F.coalesce(F.col("expiry_date") >= F.lit(as_of).cast("date"), F.lit(False))
+    return (
+        lots.groupBy("nk", "batch_id")
+        .agg(
+            (F.min(fresh) != F.max(fresh)).alias("_moves"),
+            (F.min(F.when(F.col("ev_seq").isNull(), F.col("quantity"))) < 0).alias("_negative"),
+            F.count("ev_seq").alias("_events"),
+        )
+        .where((F.col("_events") > 0) & (F.col("_moves") | F.coalesce("_negative", F.lit(False))))
+        .select(F.col("nk").alias("pool"))
+        .distinct()
+    )
+
+
+def _with_receipts(demand: DataFrame, receipts: DataFrame) -> DataFrame:
+    """``demand`` with the units received into its pool before it added to its supply ``S``."""
+    asked = demand.select("*", F.lit(0).cast("bigint").alias("_units"))
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in demand.schema.fields if f.name not in ("pool", "akey")]
+    received = receipts.select("pool", F.col("ev_seq").alias("akey"), F.col("quantity").cast("bigint").alias("_units"), *columns)
+    rows = prefix_sums(
+        asked.unionByName(received), ["pool"], [F.col("akey")], [F.floor(F.col("akey") / CHUNK)], {"_received": F.col("_units")}
+    )
+    return rows.where(F.col("order_id").isNotNull()).withColumn("S", F.col("S") + F.col("_received")).select(*demand.columns)
+
+
 class Deliveries(NamedTuple):
     decisions: DataFrame  # order_id, admitted, units
     takes: DataFrame  # line_id, batch_id, order_id, quantity
@@ -467,9 +504,8 @@ def admit_and_allocate(
     decided one at a time in akey order; ``lines`` are their order lines
     (id, order_id, medicine_id, medicine_name, quantity).
 
-    ``lot_events`` (receipts with their seq, interleaved with the requests'
-    akeys) switch every line to the simulated path, which applies each
-    receipt before the deliveries that follow it."""
+    ``lot_events`` are receipts with their seq, interleaved with the requests'
+    akeys; each takes effect before the deliveries that follow it."""
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     # A request may name whose lines it delivers (``line_order``) and the
@@ -490,21 +526,26 @@ def admit_and_allocate(
         c = classify(ln, medicines, lots)
     else:
         lots = timeline_lots(medicines, batches, lot_events)
-        c = classify(ln, medicines, lots, simulate_all=True)
+        c = classify(ln, medicines, lots, _unsteady_pools(lots, as_of))
     pos = with_position(req.select("order_id", "akey"), [F.col("akey").asc(), F.col("order_id").asc()], "apos").select(
         "order_id", "akey", "apos"
     )
     prev_of = req.select("order_id", "prev").checkpoint(eager=True)
-    supply = c.pure_lots.groupBy("pool").agg(F.sum("quantity").cast("bigint").alias("S"))
+    stored_lots, receipts = c.pure_lots, None
+    if lot_events is not None:
+        usable = c.pure_lots.where(F.col("expiry_date") >= F.lit(as_of).cast("date"))
+        stored_lots = usable.where(F.col("ev_seq").isNull() & (F.col("quantity") > 0))
+        receipts = usable.where(F.col("ev_seq").isNotNull())
+    supply = stored_lots.groupBy("pool").agg(F.sum("quantity").cast("bigint").alias("S"))
     demand = (
         c.pure.where(F.col("quantity") > 0)
         .groupBy("order_id", "pool")
         .agg(F.sum("quantity").cast("bigint").alias("D"))
-        .join(pos.select("order_id", "apos"), "order_id")
+        .join(pos, "order_id")
         .join(supply, "pool", "left")
         .withColumn("S", F.coalesce("S", F.lit(0)))
-        .checkpoint(eager=True)
     )
+    demand = settle(demand if receipts is None else _with_receipts(demand, receipts)).drop("akey")
     # A line with quantity > 0 and no candidate at all can never be filled.
     hopeless = c.none.where(F.col("quantity") > 0).select("order_id").distinct()
     state = (
@@ -582,9 +623,16 @@ def admit_and_allocate(
     admitted = state.where(F.col("st") == "A").select("order_id", "apos")
     # Takes of admitted orders: interval overlap in pure pools, replay in components.
     pure_lines = c.pure.join(admitted, "order_id")
-    supply_totals = supply
-    takes = _interval_takes(_line_intervals(pure_lines, False, supply_totals), _lot_intervals(c.pure_lots))
     sim_final_in = sim_lines.join(state.select("order_id", "st"), "order_id")
+    if receipts is not None:
+        moving = settle(receipts.select("pool").distinct())
+        replayed = pure_lines.join(moving, "pool").withColumn("comp", F.col("pool")).withColumn("st", F.lit("A"))
+        sim_final_in = sim_final_in.unionByName(replayed.select(*sim_final_in.columns))
+        replayed_lots = c.pure_lots.join(moving, "pool").withColumn("comp", F.col("pool")).withColumnRenamed("pool", "nk")
+        sim_lots = sim_lots.unionByName(replayed_lots.select(*sim_lots.columns))
+        pure_lines = pure_lines.join(moving, "pool", "left_anti")
+        stored_lots = stored_lots.join(moving, "pool", "left_anti")
+    takes = _interval_takes(_line_intervals(pure_lines, False, supply), _lot_intervals(stored_lots))
     sim_final = _simulate(sim_final_in, sim_lots, "final", as_of).checkpoint(eager=True)
     takes = takes.unionByName(
         sim_final.where(F.col("kind") == "take").select("line_id", "batch_id", "order_id", F.col("qty").alias("quantity"))
