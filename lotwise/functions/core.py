@@ -94,8 +94,11 @@ def read_decimal(text: Column) -> Column:
     DECIMAL(38,10); null when the text is null, empty or unreadable. Digits
     after the tenth decimal are cut, not rounded, so that rounding the result
     to fewer decimals gives what rounding the text once would."""
-    t = F.regexp_replace(strip_ws(text), r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+$", "$1")
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("decimal(38,10)"))
+    given = strip_ws(text)
+    # Written out, so that digits are counted from the decimal point there too.
+    plain = F.when(given.rlike("[eE]"), F.coalesce(given.try_cast("decimal(38,28)").cast("string"), given)).otherwise(given)
+    cut = F.regexp_replace(plain, r"^([+-]?[0-9]*\.[0-9]{10})[0-9]+$", "$1")
+    return F.when(given.rlike(NUMBER_PATTERN), cut.try_cast("decimal(38,10)"))
 
 
 def unreadable_number(text: Column) -> Column:

@@ -397,11 +397,13 @@ def _interval_takes(demand: DataFrame, supply: DataFrame) -> DataFrame:
 
 
 def _lot_intervals(pure_lots: DataFrame) -> DataFrame:
+    # Chunks by rank, so that each holds CHUNK lots however they are spread over expiry dates.
+    ranked = with_position(pure_lots, [F.col("pool"), F.col("expiry_date"), F.col("batch_id")], "_rank")
     return prefix_sums(
-        pure_lots,
+        ranked,
         ["pool"],
-        [F.col("expiry_date"), F.col("batch_id")],
-        [F.col("expiry_date"), F.floor(F.col("batch_id") / CHUNK)],
+        [F.col("_rank")],
+        [F.floor(F.col("_rank") / CHUNK)],
         {"ss": F.col("quantity")},
     ).withColumn("se", F.col("ss") + F.col("quantity"))
 

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from lotwise.functions import core
 from lotwise.operators import intake
 from lotwise.plans import delivery
 from lotwise.plans import intake as jobs
@@ -51,3 +52,10 @@ def test_lots_that_served_a_line_add_up(spark, sf0001):
     per_line = served.groupBy("line_id").agg(F.sum("quantity").alias("got")).join(lines, "line_id")
     assert served.count() == served.select("line_id", "batch_id").distinct().count() > 0
     assert per_line.where("got <> asked").isEmpty() and served.where("seq is null or quantity < 1").isEmpty()
+
+
+def test_numbers_with_exponents_are_rounded_once(spark):
+    texts = ["4.9999999999999e-1", "5e-1", "49999999999999.9e-14", "1.5E3", "-4.99999999999999e-1", "1e30", "e5", " 2.5e0 ", "0.49999999999999"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    found = rows.select("i", core.round_half_up_int(core.read_decimal(F.col("t")))).collect()
+    assert [v for _, v in sorted(found)] == [0, 1, 0, 1500, 0, None, None, 3, 0]
