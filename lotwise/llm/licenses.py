@@ -7,7 +7,8 @@ phrase, by document frequency over the whole table, open a candidate; the other
 words then have to agree on the start, and the key phrase has to be complete.
 
 Documents without any of the words that open a candidate cost one scan. The
-rest keep only the places of their licence words, so texts are never moved.
+rest keep only the places of their licence words, so texts are never moved. Every
+document counts for the words' frequencies.
 
 Defined results: null and empty texts have no words and no label; overlapping
 and repeated notices are all counted; repeated rows each get their result.
@@ -65,7 +66,8 @@ def _postings(spark: SparkSession) -> DataFrame:
 
 
 def license_words(docs: DataFrame) -> DataFrame:
-    """``(row, doc_id, n_words, found)``: the places of licence words in documents that may hold a notice."""
+    """``(row, doc_id, n_words, present, found)``: each document's distinct licence words, and
+    their places in documents that may hold a notice."""
     templates = [text.split() for _, text, _ in BASE + NOTICES]
     every = sorted({w for t in templates for w in t})
     # Each key phrase holds at least one of these; one of them has to be there.
@@ -81,6 +83,7 @@ def license_words(docs: DataFrame) -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.size("w").cast("long").alias("n_words"),
+            F.array_intersect(w, F.array(*[F.lit(x) for x in every])).alias("present"),
             F.when(F.arrays_overlap(w, F.array(*[F.lit(x) for x in telling])), places).alias("found"),
         )
     )
@@ -93,7 +96,7 @@ def license_notices(found: DataFrame) -> DataFrame:
     """
     spark = found.sparkSession
     hits = found.where(F.col("found").isNotNull()).select("row", F.inline("found"))
-    seen = hits.groupBy("word").agg(F.approx_count_distinct("row", 0.01).alias("docs"))
+    seen = found.select(F.explode("present").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
     total = found.count()
     rarity = F.log((F.lit(total) + 1.0) / (F.coalesce("docs", F.lit(0)) + 0.5))
     postings = _postings(spark).join(seen, "word", "left").withColumn("idf", F.greatest(rarity, F.lit(0.001)))
@@ -133,7 +136,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         _joined(F.collect_set("label")).alias("labels"),
         F.least(F.max("score"), F.lit(1.0)).alias("score"),
     )
-    return found.drop("found").join(notices, "row", "left").select(
+    return found.drop("present", "found").join(notices, "row", "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_base", F.lit(0)).alias("n_base"),

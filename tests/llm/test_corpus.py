@@ -368,3 +368,10 @@ def test_scores_count_exactly_and_beat_word_frequencies(spark, folder, rows):
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (i in held, len(t), sum(w in count for w in t), total)
         assert r["base_score"] == pytest.approx(sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in t))
         assert r["score"] < 0
+
+
+def test_licence_word_frequencies_count_every_document(spark):
+    docs = spark.createDataFrame([(1, "MIT License"), (2, "a version of the public"), (3, None)], "doc_id long, text string")
+    present = {r.doc_id: set(r.present or ()) for r in licenses.license_words(docs).collect()}
+    assert present == {1: {"mit", "license"}, 2: {"a", "version", "of", "the", "public"} & present[2], 3: set()}
+    assert {"version", "of", "the", "public"} <= present[2]
