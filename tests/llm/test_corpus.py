@@ -373,5 +373,4 @@ def test_scores_count_exactly_and_beat_word_frequencies(spark, folder, rows):
 def test_licence_word_frequencies_count_every_document(spark):
     docs = spark.createDataFrame([(1, "MIT License"), (2, "a version of the public"), (3, None)], "doc_id long, text string")
     present = {r.doc_id: set(r.present or ()) for r in licenses.license_words(docs).collect()}
-    assert present == {1: {"mit", "license"}, 2: {"a", "version", "of", "the", "public"} & present[2], 3: set()}
-    assert {"version", "of", "the", "public"} <= present[2]
+    assert present == {1: {"mit", "license"}, 2: {"a", "version", "of", "the", "public"}, 3: set()}
