@@ -3,7 +3,10 @@
 from pyspark.sql import functions as F
 
 from lotwise.functions.steps import small_broadcasts
+from lotwise.operators.receipts import receive_goods
 from lotwise.plans import delivery, intake
+from lotwise.plans.defaults import NOW
+from lotwise.sources.tables import scan_tables
 
 
 def _plan(df) -> str:
@@ -34,3 +37,9 @@ def test_receipts_are_not_decoded_again_for_the_result(spark, sf0001):
 
 def test_orders_are_not_decoded_again_for_their_ids(spark, sf0001):
     assert "parse_json" not in _plan(intake.assign_order_ids(spark, sf0001)).lower()
+
+
+def test_receipts_are_matched_with_the_lot_table_once(spark, sf0001):
+    t = scan_tables(spark, sf0001, "receipt_requests", "medicines", "batches")
+    done = receive_goods(t["receipt_requests"], t["medicines"], t["batches"], NOW)
+    assert not [f for f in done.lot_events.inputFiles() if "batches" in f or "medicines" in f]
