@@ -42,3 +42,15 @@ def test_rounds_alone_decide_the_same(spark, monkeypatch):
     result = fefo.admit_and_allocate(*_chain(spark, False), AS_OF)
     assert {r.order_id for r in result.decisions.where("admitted").collect()} == set(range(1, ORDERS + 1, 2))
     assert result.rounds > 2
+
+
+def test_demand_that_surely_fits_takes_no_further_rounds(spark, monkeypatch):
+    lines, requests, medicines, batches = _chain(spark, False)
+    plenty = range(101, 106)
+    medicines = medicines.union(spark.createDataFrame([(i, f"product {i}") for i in plenty], medicines.schema))
+    batches = batches.union(spark.createDataFrame([(100 + i, i, 1000, dt.date(2027, 1, 1)) for i in plenty], batches.schema))
+    more = [(1000 * i + k, i, k, f"product {k}", 1) for i in range(1, ORDERS + 1) for k in plenty]
+    monkeypatch.setattr(fefo, "LAST_ROWS", 40)
+    result = fefo.admit_and_allocate(lines.union(spark.createDataFrame(more, lines.schema)), requests, medicines, batches, AS_OF)
+    assert {r.order_id for r in result.decisions.where("admitted").collect()} == set(range(1, ORDERS + 1, 2))
+    assert result.rounds <= 2
